@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import month_start
-from tillsight.functions.joins import broadcast_if_bounded
 
 SPEND_CHANNELS = ["Online_Spend", "Offline_Spend", "Marketing_Spend_Total"]
 
@@ -34,10 +33,11 @@ def safe_percent_return(revenue: F.Column, spend: F.Column) -> F.Column:
 def daily_roi(lines: DataFrame, spend: DataFrame) -> DataFrame:
     """Days present on both sides: revenue, spend and return on spend in percent.
 
-    ``spend`` is typed daily spend with ``Marketing_Spend_Total``.
+    ``spend`` is typed daily spend with ``Marketing_Spend_Total``.  Both sides
+    hold one row per day, so the planner broadcasts the smaller one.
     """
-    days = broadcast_if_bounded(spend.select(
-        F.col("Date").alias("Transaction_Date"), "Offline_Spend", "Online_Spend", "Marketing_Spend_Total"))
+    days = spend.select(F.col("Date").alias("Transaction_Date"), "Offline_Spend", "Online_Spend",
+                        "Marketing_Spend_Total")
     joined = daily_revenue(lines).join(days, "Transaction_Date", "inner")
     return joined.withColumn("roi_pct", safe_percent_return(F.col("Total_Invoice"),
                                                             F.col("Marketing_Spend_Total")))

@@ -8,8 +8,11 @@ Lines without a tax rate or coupon are still priced, with 0 for the missing
 rate.  Coupons recur every year, so they join on the month name alone; a month
 and category offered under two codes prices the line once per code.
 
-Both lookups are small, fixed-size tables.  They are broadcast after a size
-check, so the sales lines are never shuffled to price them.
+Both lookups are small, fixed-size tables read from files, so the planner
+knows their size and broadcasts them under ``spark.sql.autoBroadcastJoinThreshold``
+(adaptive execution re-checks with runtime sizes).  The sales lines are then
+never shuffled to price them; a lookup that outgrew the threshold would fall
+back to a shuffle join instead of exhausting executor memory.
 """
 
 from __future__ import annotations
@@ -18,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import month_abbrev, month_start
-from tillsight.functions.joins import broadcast_if_bounded
 
 PRICED_COLUMNS = ["CustomerID", "Transaction_ID", "Transaction_Date", "Product_SKU",
                   "Product_Description", "Product_Category", "Quantity", "Avg_Price",
@@ -28,7 +30,7 @@ PRICED_COLUMNS = ["CustomerID", "Transaction_ID", "Transaction_Date", "Product_S
 
 def attach_tax(lines: DataFrame, tax: DataFrame) -> DataFrame:
     """Left join of the tax rate on exact ``Product_Category``; no rate means 0."""
-    rates = broadcast_if_bounded(tax.select("Product_Category", "GST"))
+    rates = tax.select("Product_Category", "GST")
     return (lines.join(rates, "Product_Category", "left")
             .withColumn("GST", F.coalesce(F.col("GST"), F.lit(0.0))))
 
@@ -39,9 +41,8 @@ def attach_coupons(lines: DataFrame, coupons: DataFrame) -> DataFrame:
     The month name is derived from ``Transaction_Date``; a line with no offer
     gets a NULL ``Coupon_Code`` and ``Discount_pct`` 0.
     """
-    offers = broadcast_if_bounded(
-        coupons.select(F.col("Month").alias("_coupon_month"), "Product_Category",
-                       "Coupon_Code", "Discount_pct"))
+    offers = coupons.select(F.col("Month").alias("_coupon_month"), "Product_Category",
+                            "Coupon_Code", "Discount_pct")
     keyed = lines.withColumn("_coupon_month", month_abbrev("Transaction_Date"))
     return (keyed.join(offers, ["_coupon_month", "Product_Category"], "left")
             .drop("_coupon_month")

@@ -32,12 +32,10 @@ def split_sales(raw_sales: DataFrame) -> tuple[DataFrame, DataFrame]:
     Repeated rows are kept once per occurrence, text is kept exactly, and the
     two outputs together hold every input row.
     """
-    flagged = raw_sales.withColumn("_reason", date_problem("Transaction_Date"))
-    clean = (flagged.filter(F.col("_reason").isNull())
-             .withColumn("Transaction_Date", parse_us_date("Transaction_Date"))
-             .drop("_reason"))
-    quarantine = (flagged.filter(F.col("_reason").isNotNull())
-                  .withColumnRenamed("_reason", "reason"))
+    parsed = parse_us_date("Transaction_Date")
+    clean = raw_sales.withColumn("Transaction_Date", parsed).filter(F.col("Transaction_Date").isNotNull())
+    quarantine = (raw_sales.filter(parsed.isNull())
+                  .withColumn("reason", date_problem("Transaction_Date")))
     return clean, quarantine
 
 
