@@ -7,5 +7,9 @@ from pyspark.sql import functions as F
 
 
 def dollar_text(value: Column) -> Column:
-    """``$1,234.50`` text: rounded to cents, commas every three digits; ``$-1,234.50`` when negative."""
-    return F.concat(F.lit("$"), F.format_number(value, 2))
+    """``$1,234.50`` text: rounded to cents, commas every three digits; ``$-1,234.50`` when negative.
+
+    The value is rounded half up first; formatting alone would round a value
+    printed as an exact half cent to the even cent.
+    """
+    return F.concat(F.lit("$"), F.format_number(F.round(value, 2), 2))
