@@ -66,11 +66,29 @@ def line_invoice(lines: DataFrame) -> DataFrame:
     return lines.withColumn("Invoice", invoice_expr())
 
 
-def fill_missing_amounts(lines: DataFrame) -> DataFrame:
-    """Missing quantities, prices and delivery charges count as 0."""
-    return (lines.withColumn("Quantity", F.coalesce(F.col("Quantity"), F.lit(0).cast("bigint")))
-            .withColumn("Avg_Price", F.coalesce(F.col("Avg_Price"), F.lit(0.0)))
-            .withColumn("Delivery_Charges", F.coalesce(F.col("Delivery_Charges"), F.lit(0.0))))
+def fill_missing_amounts(lines: DataFrame, only_where: F.Column | None = None) -> DataFrame:
+    """Missing quantities, prices and delivery charges count as 0 (on rows matching ``only_where``)."""
+    def fill(c: str, zero: F.Column) -> F.Column:
+        filled = F.coalesce(F.col(c), zero)
+        return filled if only_where is None else F.when(only_where, filled).otherwise(F.col(c))
+    return (lines.withColumn("Quantity", fill("Quantity", F.lit(0).cast("bigint")))
+            .withColumn("Avg_Price", fill("Avg_Price", F.lit(0.0)))
+            .withColumn("Delivery_Charges", fill("Delivery_Charges", F.lit(0.0))))
+
+
+def price_flagged_lines(flagged: DataFrame, tax: DataFrame, coupons: DataFrame) -> DataFrame:
+    """Priced columns for every flagged row (see ``flag_sales``), keeping ``status`` and the raw text.
+
+    Quarantined rows keep their amounts as stored and carry NULL dates and no
+    coupon, so one pass over new sales files yields both sides.
+    """
+    return (flagged
+            .transform(lambda df: fill_missing_amounts(df, F.col("status") == "valid"))
+            .transform(lambda df: attach_tax(df, tax))
+            .transform(lambda df: attach_coupons(df, coupons))
+            .transform(active_discount)
+            .transform(line_invoice)
+            .withColumn("Month", month_start("Transaction_Date")))
 
 
 def price_lines(sales: DataFrame, tax: DataFrame, coupons: DataFrame) -> DataFrame:
