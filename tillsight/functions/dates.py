@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 US_DATE_FORMAT = "M/d/yyyy"
 
+# English three-letter month names, January first: how coupon offers name their month.
+MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+
 # English weekday names, Monday first, as reports list them.
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
@@ -39,6 +42,13 @@ def month_abbrev(date: Column | str) -> Column:
     return F.date_format(F.col(date) if isinstance(date, str) else date, "MMM")
 
 
+def month_number_of_abbrev(text: Column | str) -> Column:
+    """1 to 12 for an exact month abbreviation (``Jan``..``Dec``), NULL for any other text."""
+    text = F.col(text) if isinstance(text, str) else text
+    pos = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), text)
+    return F.when(pos > 0, pos.cast("int"))
+
+
 def weekday_name(date: Column | str) -> Column:
     """English weekday name in full, Monday to Sunday."""
     return F.date_format(F.col(date) if isinstance(date, str) else date, "EEEE")

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.dates import month_abbrev, month_start
+from tillsight.functions.dates import month_number_of_abbrev, month_start
 
 PRICED_COLUMNS = ["CustomerID", "Transaction_ID", "Transaction_Date", "Product_SKU",
                   "Product_Description", "Product_Category", "Quantity", "Avg_Price",
@@ -36,14 +36,16 @@ def attach_tax(lines: DataFrame, tax: DataFrame) -> DataFrame:
 
 
 def attach_coupons(lines: DataFrame, coupons: DataFrame) -> DataFrame:
-    """Left join of the month's coupon on (month name, exact category).
+    """Left join of the month's coupon on (month, exact category).
 
-    The month name is derived from ``Transaction_Date``; a line with no offer
-    gets a NULL ``Coupon_Code`` and ``Discount_pct`` 0.
+    Offers name their month as ``Jan``..``Dec``; that text is turned into the
+    month number on the small coupon side, so the lines join on
+    ``month(Transaction_Date)`` without formatting a name for every line.  A
+    line with no offer gets a NULL ``Coupon_Code`` and ``Discount_pct`` 0.
     """
-    offers = coupons.select(F.col("Month").alias("_coupon_month"), "Product_Category",
+    offers = coupons.select(month_number_of_abbrev("Month").alias("_coupon_month"), "Product_Category",
                             "Coupon_Code", "Discount_pct")
-    keyed = lines.withColumn("_coupon_month", month_abbrev("Transaction_Date"))
+    keyed = lines.withColumn("_coupon_month", F.month("Transaction_Date"))
     return (keyed.join(offers, ["_coupon_month", "Product_Category"], "left")
             .drop("_coupon_month")
             .withColumn("Discount_pct", F.coalesce(F.col("Discount_pct"), F.lit(0))))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.dates import month_abbrev
+from tillsight.functions.dates import month_number_of_abbrev
 from tillsight.functions.joins import broadcast_if_bounded
 from tillsight.sources.ingest import date_problem
 
@@ -23,15 +23,18 @@ def repeated_rows(df: DataFrame) -> DataFrame:
 
 def lookup_coverage(valid_lines: DataFrame, tax: DataFrame, coupons: DataFrame) -> DataFrame:
     """Per category of valid lines: tax present, coupon months, doubled months, unmatched ``Used`` lines."""
-    per_month = valid_lines.groupBy("Product_Category", month_abbrev("Transaction_Date").alias("Month")).agg(
+    per_month = valid_lines.groupBy("Product_Category", F.month("Transaction_Date").alias("Month")).agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(F.col("Coupon_Status") == "Used").alias("used"))
-    offer_months = coupons.groupBy("Product_Category", "Month").agg(F.count(F.lit(1)).alias("offers"))
+    offer_months = (coupons.filter(month_number_of_abbrev("Month").isNotNull())
+                    .groupBy("Product_Category", month_number_of_abbrev("Month").alias("Month"))
+                    .agg(F.count(F.lit(1)).alias("offers")))
     with_offers = per_month.join(broadcast_if_bounded(offer_months), ["Product_Category", "Month"], "left")
     per_category = with_offers.groupBy("Product_Category").agg(
         F.sum("lines").alias("lines"),
         F.sum(F.when(F.col("offers").isNull(), F.col("used")).otherwise(0)).cast("bigint")
         .alias("used_lines_without_coupon"))
-    coupon_stats = offer_months.groupBy("Product_Category").agg(
+    text_months = coupons.groupBy("Product_Category", "Month").agg(F.count(F.lit(1)).alias("offers"))
+    coupon_stats = text_months.groupBy("Product_Category").agg(
         F.count(F.lit(1)).cast("int").alias("coupon_months"),
         F.count_if(F.col("offers") > 1).cast("int").alias("doubled_coupon_months"))
     taxed = tax.select("Product_Category").distinct().withColumn("_taxed", F.lit(True))
