@@ -12,13 +12,17 @@ from pyspark.sql.types import StructType
 from tillsight.sources.tables import SCHEMAS
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, infer: bool = False) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, infer: bool = False,
+             null_value: str = "") -> DataFrame:
     """Read headed CSV files at ``path`` (a file, folder or glob).
 
-    Fields keep their text exactly (no trimming); an empty field is NULL.
-    With neither ``schema`` nor ``infer`` every column is text.
+    Fields keep their text exactly (no trimming).  ``null_value`` is the text
+    that stands for a missing value; with the default, empty fields are NULL,
+    and an export that must keep empty text apart from NULL writes its NULLs
+    as another marker such as ``\\N``.  With neither ``schema`` nor ``infer``
+    every column is text.
     """
-    reader = (spark.read.option("header", "true").option("mode", "PERMISSIVE")
+    reader = (spark.read.option("header", "true").option("mode", "PERMISSIVE").option("nullValue", null_value)
               .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     if schema is not None:
         reader = reader.schema(schema)
@@ -27,11 +31,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, i
     return reader.csv(path)
 
 
-def read_export_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_export_csv(spark: SparkSession, path: str, table: str, null_value: str = "") -> DataFrame:
     """One of the shop's exports (``online_sales``, ``discount_coupon``, ...) from CSV, with its schema."""
-    return read_csv(spark, path, SCHEMAS[table])
+    return read_csv(spark, path, SCHEMAS[table], null_value=null_value)
 
 
-def read_export_folder(spark: SparkSession, folder: str, tables: list[str]) -> dict[str, DataFrame]:
+def read_export_folder(spark: SparkSession, folder: str, tables: list[str],
+                       null_value: str = "") -> dict[str, DataFrame]:
     """Exports stored as ``<folder>/<table>.csv`` (a file or a folder of part files)."""
-    return {t: read_export_csv(spark, f"{folder.rstrip('/')}/{t}.csv", t) for t in tables}
+    return {t: read_export_csv(spark, f"{folder.rstrip('/')}/{t}.csv", t, null_value) for t in tables}
