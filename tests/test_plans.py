@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -24,6 +25,11 @@ def plan_text(df) -> str:
     return out.getvalue()
 
 
+def node_count(text: str, node: str) -> int:
+    """Operators of one kind in the plan tree (each also has a numbered detail entry below the tree)."""
+    return len(re.findall(rf"^[^(\n]*\b{node}\b[^\n]*\(\d+\)$", text, flags=re.M))
+
+
 @pytest.mark.parametrize("module,name", ALL, ids=[n for _, n in ALL])
 def test_no_pair_joins_and_no_python(spark, small_dir, module, name):
     text = plan_text(getattr(module, name)(spark, small_dir))
@@ -33,13 +39,13 @@ def test_no_pair_joins_and_no_python(spark, small_dir, module, name):
 
 def test_python_only_for_exact_mann_whitney_p(spark, small_dir):
     text = plan_text(stats.monthly_discount_mann_whitney(spark, small_dir))
-    assert text.count("ArrowEvalPython") == 1
+    assert node_count(text, "ArrowEvalPython") == 1
 
 
 def test_pricing_broadcasts_lookups_and_prunes_columns(spark, small_dir):
     from tillsight.plans import customers
     text = plan_text(customers.monthly_kpis(spark, small_dir))
-    assert text.count("BroadcastHashJoin") == 2
+    assert node_count(text, "BroadcastHashJoin") == 2
     assert "SortMergeJoin" not in text
     sales_scan = [line for line in text.splitlines() if "ReadSchema" in line and "Transaction_Date" in line][0]
     assert "Product_SKU" not in sales_scan and "Product_Description" not in sales_scan
@@ -48,5 +54,6 @@ def test_pricing_broadcasts_lookups_and_prunes_columns(spark, small_dir):
 def test_first_day_reports_window_over_rollups(spark, small_dir):
     from tillsight.plans import customers
     text = plan_text(customers.monthly_new_customer_kpis(spark, small_dir))
-    window_at = text.index("Window [")
-    assert "HashAggregate" in text[window_at:], "the per-customer window runs after the customer-day rollup"
+    tree = text.split("\n\n")[0]
+    window_at = tree.index("Window (")
+    assert "HashAggregate" in tree[window_at:], "the per-customer window runs after the customer-day rollup"
