@@ -110,3 +110,49 @@ def test_value_ranks_match_pandas_ranks(spark):
 def test_describe_without_groups(spark):
     r = describe(spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,)], "v double"), "v").first()
     assert (r["count"], r.q25, r.median, r.q75) == (4, 1.75, 2.5, 3.25)
+
+
+def test_counted_input_gives_the_same_tests(spark):
+    # Made-up values with ties, a one-row side and a NULL, counted once and passed with weights.
+    rows = [("m1", True, 5.0), ("m1", True, 5.0), ("m1", True, 7.5), ("m1", True, 9.0), ("m1", False, 5.0),
+            ("m1", False, 12.0), ("m1", False, 12.0), ("m1", False, 3.0), ("m1", False, None),
+            ("m2", True, 1.0), ("m2", False, 2.0), ("m2", False, 2.5), ("m2", False, 4.0), ("m2", False, 4.0)]
+    lines = spark.createDataFrame(rows, "Month string, discounted boolean, Invoice double")
+    counted = lines.groupBy("Month", "discounted", "Invoice").agg(F.count(F.lit(1)).alias("_rows"))
+
+    def same(a, b, keys):
+        left = {tuple(r[k] for k in keys): r.asDict() for r in a.collect()}
+        right = {tuple(r[k] for k in keys): r.asDict() for r in b.collect()}
+        assert left.keys() == right.keys()
+        for key, row in left.items():
+            for name, value in row.items():
+                if isinstance(value, float):
+                    assert right[key][name] == pytest.approx(value, rel=1e-9, abs=1e-12), (key, name)
+                else:
+                    assert right[key][name] == value, (key, name)
+
+    same(stats.anova_oneway(lines, "Invoice", "discounted", ["Month"]),
+         stats.anova_oneway(counted, "Invoice", "discounted", ["Month"], weight="_rows"), ["Month"])
+    same(stats.mann_whitney(lines, "Invoice", F.col("discounted"), ["Month"]),
+         stats.mann_whitney(counted, "Invoice", F.col("discounted"), ["Month"], weight="_rows"), ["Month"])
+    same(stats.shapiro_wilk(lines, "Invoice", ["Month", "discounted"]),
+         stats.shapiro_wilk(counted, "Invoice", ["Month", "discounted"], weight="_rows"), ["Month", "discounted"])
+
+
+def test_monthly_discount_test_follows_its_parts(spark, small_dir):
+    from tillsight.plans import stats as plans
+    anova = {r.Month: r for r in plans.monthly_discount_anova(spark, small_dir).collect()}
+    mw = {r.Month: r for r in plans.monthly_discount_mann_whitney(spark, small_dir).collect()}
+    normal = {}
+    for r in plans.monthly_invoice_normality(spark, small_dir).collect():
+        normal[r.Month] = normal.get(r.Month, 0) + (r.p_value is not None and r.p_value > 0.05)
+    out = plans.monthly_discount_test(spark, small_dir).collect()
+    assert {r.Month for r in out} == set(mw)
+    for r in out:
+        if normal.get(r.Month, 0) == 2:
+            assert r.test == "ANOVA"
+            assert r.statistic == pytest.approx(anova[r.Month].F) and r.p_value == pytest.approx(anova[r.Month].p_value)
+        else:
+            assert r.test == "Mann-Whitney"
+            assert r.statistic == pytest.approx(mw[r.Month].U) and r.p_value == pytest.approx(mw[r.Month].p_value)
+        assert r.significant == (r.p_value < 0.05)

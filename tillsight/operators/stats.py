@@ -24,20 +24,32 @@ from tillsight.operators.ranks import value_ranks
 # ---------------------------------------------------------------- ANOVA
 
 
-def anova_oneway(df: DataFrame, value: str, factor: str, by: list[str] | tuple = ()) -> DataFrame:
+def anova_oneway(df: DataFrame, value: str, factor: str, by: list[str] | tuple = (),
+                 weight: str | None = None) -> DataFrame:
     """One-way analysis of variance of ``value`` across ``factor`` levels, per ``by`` group.
 
     Returns ``by``, ``groups`` (k), ``n`` (N), ``SSB``, ``SSW``, ``F`` and
     ``p_value``; F and p are NULL when k < 2, N <= k or SSW = 0.  NULL levels
     are left out.  Each level is reduced to its size, mean and variance; the
     between-level sum of squares uses deviations from the grand mean, taken
-    with a window over the (tiny) level table of each group.
+    with a window over the (tiny) level table of each group.  With ``weight``
+    each input row stands for that many rows; the level variance is then
+    taken around the level mean in a second pass over the counted values.
     """
     by = list(by)
     x = F.col(value).cast("double")
-    levels = (df.filter(F.col(factor).isNotNull() & x.isNotNull())
-              .groupBy(*by, factor)
-              .agg(F.count(x).alias("_n"), F.avg(x).alias("_m"), F.var_pop(x).alias("_v")))
+    kept = df.filter(F.col(factor).isNotNull() & x.isNotNull())
+    if weight is None:
+        levels = (kept.groupBy(*by, factor)
+                  .agg(F.count(x).alias("_n"), F.avg(x).alias("_m"), F.var_pop(x).alias("_v")))
+    else:
+        w = F.col(weight).cast("double")
+        means = kept.groupBy(*by, factor).agg((F.sum(w * x) / F.sum(w)).alias("_m"))
+        # One row per group and level: bounded by the number of groups, not by the data.
+        levels = (kept.join(F.broadcast(means), [*by, factor], "inner")
+                  .groupBy(*by, factor)
+                  .agg(F.sum(w).cast("bigint").alias("_n"), F.first("_m").alias("_m"),
+                       (F.sum(w * (x - F.col("_m")) * (x - F.col("_m"))) / F.sum(w)).alias("_v")))
     g = Window.partitionBy(*by)
     grand = F.sum(F.col("_n") * F.col("_m")).over(g) / F.sum("_n").over(g)
     dev = levels.withColumn("_d", F.col("_n") * (F.col("_m") - grand) * (F.col("_m") - grand))
@@ -89,18 +101,20 @@ def _exact_mw_p(u: pd.Series, n1: pd.Series, n2: pd.Series) -> pd.Series:
 
 
 def mann_whitney(df: DataFrame, value: str, is_first: Column, by: list[str] | tuple = (),
-                 exact_limit: int = 8) -> DataFrame:
+                 exact_limit: int = 8, weight: str | None = None) -> DataFrame:
     """Mann-Whitney U of the first sample against the rest, two-sided, per group.
 
     Mid-ranks come from ``value_ranks`` over both samples pooled; U, the tie
     correction and the sample sizes are sums over distinct values.  With no
     ties and either sample of at most ``exact_limit`` rows the exact null
     distribution gives p; otherwise the normal approximation with continuity
-    and tie correction.  Groups where a sample is empty are omitted.
+    and tie correction.  Groups where a sample is empty are omitted.  With
+    ``weight`` each input row stands for that many rows.
     """
     by = list(by)
     flagged = df.withColumn("_first", is_first.cast("int"))
-    ranks = value_ranks(flagged, value, by, extra={"c1": F.sum("_first")})
+    first_rows = F.col("_first") * F.col(weight) if weight else F.col("_first")
+    ranks = value_ranks(flagged, value, by, extra={"c1": F.sum(first_rows)}, weight=weight)
     mid = F.col("below") + (F.col("c") + 1) / 2.0
     c = F.col("c").cast("double")
     sums = ranks.groupBy(*by).agg(
@@ -148,17 +162,17 @@ def _sw_m(i: Column, n: Column) -> Column:
 
 
 def shapiro_wilk(df: DataFrame, value: str, by: list[str] | tuple = (), min_n: int = 3,
-                 calibrated_max: int = 5000) -> DataFrame:
+                 calibrated_max: int = 5000, weight: str | None = None) -> DataFrame:
     """Shapiro-Wilk W and p-value per group (Royston's AS R94 approximation).
 
     Each row receives its order statistic's weight through its rank from
     ``value_ranks``; W and the normalising transformation run on the
     aggregated row.  A constant group gives W = p = 1.  ``calibrated`` is
     false above ``calibrated_max`` rows, where the p-value formula is
-    extrapolated.
+    extrapolated.  With ``weight`` each input row stands for that many rows.
     """
     by = list(by)
-    ranks = value_ranks(df, value, by).filter(F.col("n") >= min_n)
+    ranks = value_ranks(df, value, by, weight=weight).filter(F.col("n") >= min_n)
     per_rank = (ranks.withColumn("i", F.explode(F.sequence(F.col("below") + 1, F.col("below") + F.col("c"))))
                 .withColumn("_m", _sw_m(F.col("i").cast("double"), F.col("n").cast("double"))))
     x = F.col(value).cast("double")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators import stats as ops
-from tillsight.operators.ranks import describe
+from tillsight.operators.ranks import describe, value_counts
 from tillsight.plans.inputs import priced_lines
 from tillsight.plans.marketing import daily_roi
 from tillsight.plans.sql_common import with_lines
@@ -57,14 +57,16 @@ def monthly_discount_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A side with fewer than 3 lines has no normality p-value and counts as
     not normal.  All three tests are grouped aggregates over all months,
-    joined on the month.
+    joined on the month.  They share one counted table of (month, side,
+    invoice value), so the sales lines are read and shuffled once.
     """
-    lines = _discount_samples(spark, data_dir)
-    normality = ops.shapiro_wilk(lines, "Invoice", ["Month", "discounted"])
+    counted = value_counts(_discount_samples(spark, data_dir), "Invoice", ["Month", "discounted"])
+    normality = ops.shapiro_wilk(counted, "Invoice", ["Month", "discounted"], weight="_rows")
     normal_months = (normality.groupBy("Month")
                      .agg(F.count_if(F.col("p_value") > 0.05).alias("_normal_sides")))
-    anova = ops.anova_oneway(lines, "Invoice", "discounted", ["Month"]).filter(F.col("groups") == 2)
-    mw = ops.mann_whitney(lines, "Invoice", F.col("discounted"), ["Month"])
+    anova = (ops.anova_oneway(counted, "Invoice", "discounted", ["Month"], weight="_rows")
+             .filter(F.col("groups") == 2))
+    mw = ops.mann_whitney(counted, "Invoice", F.col("discounted"), ["Month"], weight="_rows")
     both = (mw.select("Month", F.col("U"), F.col("p_value").alias("_mw_p"))
             .join(anova.select("Month", "F", F.col("p_value").alias("_anova_p")), "Month", "left")
             .join(normal_months, "Month", "left"))
