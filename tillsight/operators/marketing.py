@@ -67,19 +67,22 @@ def lagged_correlation(roi: DataFrame, target: str = "Total_Invoice",
                        max_lag: int = 20) -> DataFrame:
     """``(Lag, Variable, Correlation)`` of ``target`` with each variable 1..max_lag rows earlier.
 
-    Lags count rows, not days.  All lags come from one ordered window over the
-    daily table (one row per day), are exploded to long form and correlated in
-    one grouped aggregate.
+    Lags count rows, not days.  Rows are numbered once in date order (the
+    daily table has one row per day); each row is paired with the row ``Lag``
+    places earlier by an equi-join on the row number, so there are
+    ``max_lag`` pairs per day, and a lag with no earlier row yields a NULL
+    correlation.  The channels are unpivoted to long form and all
+    correlations come from one grouped aggregate.
     """
-    w = Window.orderBy(order_by)
-    lags = [(lag, var, f"_l{lag}_{i}") for lag in range(1, max_lag + 1) for i, var in enumerate(variables)]
-    lagged = roi.select(F.col(target).alias("y"),
-                        *[F.lag(var, lag).over(w).cast("double").alias(name) for lag, var, name in lags])
-    pairs = [F.struct(F.lit(lag).alias("Lag"), F.lit(var).alias("Variable"), F.col(name).alias("x"))
-             for lag, var, name in lags]
-    long_df = lagged.select("y", F.explode(F.array(*pairs)).alias("p"))
-    return (long_df.groupBy(F.col("p.Lag").alias("Lag"), F.col("p.Variable").alias("Variable"))
-            .agg(safe_corr("p.x", "y").alias("Correlation")))
+    numbered = roi.select(F.row_number().over(Window.orderBy(order_by)).alias("_i"),
+                          F.col(target).cast("double").alias("y"),
+                          *[F.col(v).cast("double").alias(v) for v in variables])
+    earlier = numbered.select(F.col("_i").alias("_j"), *variables)
+    targets = numbered.select("_i", "y", F.explode(F.sequence(F.lit(1), F.lit(max_lag))).alias("Lag"))
+    pairs = (targets.join(earlier, F.col("_j") == F.col("_i") - F.col("Lag"), "left")
+             .select("Lag", "y", *variables))
+    long_df = pairs.unpivot(["Lag", "y"], variables, "Variable", "x")
+    return long_df.groupBy("Lag", "Variable").agg(safe_corr("x", "y").alias("Correlation"))
 
 
 def lagged_correlation_grid(correlations: DataFrame) -> DataFrame:
