@@ -60,7 +60,11 @@ def monthly_discount_test(spark: SparkSession, data_dir: str) -> DataFrame:
     joined on the month.  They share one counted table of (month, side,
     invoice value), so the sales lines are read and shuffled once.
     """
-    counted = value_counts(_discount_samples(spark, data_dir), "Invoice", ["Month", "discounted"])
+    lines = _discount_samples(spark, data_dir)
+    # Rows every test leaves out are dropped before counting, so the tests' own filters are
+    # implied and all three read the same counted subplan (one shuffle, reused).
+    usable = lines.filter(F.col("Invoice").isNotNull() & ~F.isnan("Invoice") & F.col("discounted").isNotNull())
+    counted = value_counts(usable, "Invoice", ["Month", "discounted"])
     normality = ops.shapiro_wilk(counted, "Invoice", ["Month", "discounted"], weight="_rows")
     normal_months = (normality.groupBy("Month")
                      .agg(F.count_if(F.col("p_value") > 0.05).alias("_normal_sides")))
