@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 NO_MERGE = 1 << 60
 LONG_WORD = 200          # from here on the smallest rank is kept in a heap instead of found by a scan
-CACHED_CHUNKS = 200_000  # encoded chunks kept per task
+CACHED_CHUNKS = 200_000  # encoded chunks that a task keeps before it lets go of those not met again
 ROWS_AT_ONCE = 500
 
 # White space to the tokenizer; Python's str.split also splits at \x1c to \x1f, which are symbols here.
@@ -101,17 +101,21 @@ class WordBpe:
         # The vocabulary's own split pattern.
         self.words = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
         self.known: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
 
     def _chunk(self, chunk: str) -> tuple[int, ...]:
-        found: list[int] = []
-        for word in self.words.findall(chunk):
-            data = word.encode()
-            found += merge_parts([*map(self.inner.__getitem__, data[:-1]), self.last[data[-1]]], self.merges)
+        tokens = self.older.get(chunk)
+        if tokens is None:
+            found: list[int] = []
+            for word in self.words.findall(chunk):
+                data = word.encode()
+                found += merge_parts([*map(self.inner.__getitem__, data[:-1]), self.last[data[-1]]], self.merges)
+            tokens = tuple(found)
         if len(self.known) >= CACHED_CHUNKS:
-            self.known.clear()
+            self.known, self.older = {}, self.known
         if len(chunk) < LONG_WORD:
-            self.known[chunk] = tuple(found)
-        return tuple(found)
+            self.known[chunk] = tokens
+        return tokens
 
     def _plain(self, text: str) -> list[tuple[int, ...]]:
         if text.isascii():
@@ -120,8 +124,7 @@ class WordBpe:
             # Letter by letter: the tokenizer lowers a final capital sigma like any other.
             text = "σ".join(part.lower() for part in unicodedata.normalize("NFC", text).split("Σ"))
         chunks = WHITE.split(text) if SPLITS_OTHERWISE.search(text) else text.split()
-        known, encode = self.known, self._chunk
-        return [known.get(chunk) or encode(chunk) for chunk in chunks]
+        return [self.known.get(chunk) or self._chunk(chunk) for chunk in chunks]
 
     def encode(self, text: str | None) -> list[int]:
         """Token ids of a whole text; special tokens written out in the text become their ids."""

@@ -25,7 +25,7 @@ def connected(links: DataFrame) -> DataFrame:
                    "components")
     mark = F.struct(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")))
     now, before = star.select(mark).first()[0], None
-    while now != before:
+    while now[0] and now != before:
         both = star.unionByName(star.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = _least_neighbour(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         small = _least_neighbour(large)

@@ -8,7 +8,6 @@ must share more of it before a pair is verified.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -19,63 +18,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.llm.components import connected
+from tillsight.llm.shingles import set_id, shingle_sets
 from tillsight.llm.tables import written
 
 COUNTED_AT_ONCE = 4_000_000   # shingles whose frequency a task counts together
 FREQUENT = 4                  # occurrences among these that make a shingle frequent
 RANKED_SHINGLES = 200_000     # frequent shingles that the global order knows
-MOST_SHARED = 4               # the longest multi-match prefix asks for so many shared shingles
+MOST_SHARED = 8               # the longest multi-match prefix asks for so many shared shingles
+LARGE_GROUP = 16              # sets with a common prefix shingle that are first compared with a few of them
+DRAWS = 3                     # how many that is
 GROUP_ROWS = 5_000            # rows of a frequent shingle that are searched together
-CACHED_WORDS = 300_000
 LARGE_BATCH = 1_000_000
 UNSPLIT = -1
-
-
-class WordCodes(dict):
-    """64-bit codes of words, computed once a task."""
-
-    def __missing__(self, word: bytes) -> int:
-        code = self[word] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
-        return code
-
-
-def spread(codes: np.ndarray) -> np.ndarray:
-    """Mix 64-bit codes so that close inputs end up far apart."""
-    codes = (codes ^ (codes >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    codes = (codes ^ (codes >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return codes ^ (codes >> np.uint64(31))
-
-
-class Shingler:
-    """Sets of word shingles as rising arrays of 64-bit codes.
-
-    Words are runs of characters other than ASCII white space, with A to Z in
-    lower case.  A text with fewer words than a shingle has its whole sequence
-    as one; a text without words has none.
-    """
-
-    def __init__(self, words: int):
-        self.words, self.codes = words, WordCodes()
-
-    def __call__(self, text: str | None) -> np.ndarray:
-        found = text.encode(errors="surrogatepass").lower().split() if text else []
-        if not found:
-            return np.zeros(0, np.int64)
-        if len(self.codes) > CACHED_WORDS:
-            self.codes.clear()
-        codes = np.fromiter(map(self.codes.__getitem__, found), np.uint64, len(found))
-        width = min(self.words, len(codes))
-        total = np.full(len(codes) - width + 1, width, np.uint64)
-        for at in range(width):
-            total = spread(total + codes[at:len(codes) - width + 1 + at])
-        return np.unique(total.view(np.int64))
-
-
-def set_id(shingles: np.ndarray) -> int | None:
-    """A 64-bit digest that names a shingle set; none for the empty set."""
-    if not len(shingles):
-        return None
-    return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
+MARKS = 1 << 27
 
 
 @dataclass(frozen=True)
@@ -107,16 +62,16 @@ def prefix(shingles: np.ndarray, order: ShingleOrder, percent: int) -> tuple[np.
 
     A partner shares at least ``percent`` of the set.  So the first of the
     shingles beyond that share, and ``shared - 1`` more, hold ``shared`` common
-    ones.  Reading a frequent shingle meets as many sets as it has; a set met
-    needs as much work again to verify, but only if met ``shared`` times.
-    The cheapest ``shared`` is taken.
+    ones.  Reading a shingle meets as many sets as it has, one for a rare one; a
+    set met ``shared`` times is verified at a cost that grows with the set.  The
+    cheapest ``shared`` by this estimate is taken.
     """
     n = len(shingles)
     least = (percent * n + 99) // 100
     frequency = order.frequency(shingles)
     sequence = np.argsort(frequency, kind="stable")
     shortest = n - least + 1
-    met = np.cumsum(frequency[sequence[:shortest + MOST_SHARED - 1]])
+    met = np.cumsum(np.maximum(frequency[sequence[:shortest + MOST_SHARED - 1]], 1))
     choices = np.arange(1, min(MOST_SHARED, least) + 1)
     reading = met[shortest + choices - 2].astype(float)
     shared = int(choices[np.argmin(reading + reading / choices * n / 8)])
@@ -127,7 +82,7 @@ def prefix(shingles: np.ndarray, order: ShingleOrder, percent: int) -> tuple[np.
 def _describe(df: DataFrame, words: int) -> DataFrame:
     """One row for each text with its set, and rows that count shingles frequent in part of the texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler, waiting, held = Shingler(words), [], 0
+        waiting, held = [], 0
 
         def frequent() -> pa.RecordBatch:
             values, counts = np.unique(np.concatenate(waiting), return_counts=True) if waiting else (np.zeros(0, np.int64),) * 2
@@ -138,8 +93,7 @@ def _describe(df: DataFrame, words: int) -> DataFrame:
 
         for batch in batches:
             ids, sizes = [], []
-            for text in batch.column("text"):
-                shingles = shingler(text.as_py())
+            for shingles in shingle_sets(batch.column("text"), words):
                 ids.append(set_id(shingles))
                 sizes.append(len(shingles))
                 waiting.append(shingles)
@@ -161,7 +115,7 @@ def _prefixes(df: DataFrame, words: int, percent: int, order: ShingleOrder) -> D
     shipped = df.sparkSession.sparkContext.broadcast(order)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler, done = Shingler(words), set()
+        done: set[int] = set()
         names = ["shingle", "part", "set", "size", "shared"]
 
         def joined(rows: list[tuple]) -> pa.RecordBatch:
@@ -169,8 +123,7 @@ def _prefixes(df: DataFrame, words: int, percent: int, order: ShingleOrder) -> D
 
         for batch in batches:
             rows, held = [], 0
-            for text in batch.column("text"):
-                shingles = shingler(text.as_py())
+            for shingles in shingle_sets(batch.column("text"), words):
                 name = set_id(shingles)
                 if name is None or name in done:
                     continue
@@ -192,19 +145,39 @@ def _prefixes(df: DataFrame, words: int, percent: int, order: ShingleOrder) -> D
     return df.select("text").mapInArrow(run, "shingle long, part long, set long, size long, shared long")
 
 
-def _sets(df: DataFrame, words: int) -> DataFrame:
-    """The whole shingle set of each text."""
+def _mark(doc_id: Column | str) -> Column:
+    """The place of an id in a table of marks of fixed size; that of null is an id's like others."""
+    return F.pmod(F.xxhash64(doc_id), F.lit(MARKS))
+
+
+def _sets(df: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
+    """The whole shingle set of each text whose ``doc_id`` is in ``chosen``, and of some others.
+
+    The chosen ids set marks in a table of fixed size, which tells the tasks that
+    read the texts which ones to leave out.  At any size this saves moving texts;
+    the more ids there are, the more others get through.
+    """
+    place = _mark("id") + 1  # Spark's bitmaps count from 1
+    marks = np.zeros(MARKS // 8, np.uint8)
+    for row in (chosen.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
+                .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).toLocalIterator()):
+        start = (row.bucket - 1) * len(row.bits)
+        marks[start:start + len(row.bits)] = np.frombuffer(row.bits, np.uint8)[:len(marks) - start]
+    shipped = df.sparkSession.sparkContext.broadcast(marks)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler(words)
         for whole in batches:
-            for start in range(0, whole.num_rows, 256):
-                sets = [shingler(text.as_py()) for text in whole.column("text").slice(start, 256)]
+            places = whole.column("place").to_numpy(zero_copy_only=False)
+            wanted = (shipped.value[places >> 3] >> (places & 7).astype(np.uint8)) & 1
+            texts = whole.column("text").filter(pa.array(wanted.astype(bool)))
+            for start in range(0, len(texts), 256):
+                sets = [*shingle_sets(texts.slice(start, 256), words)]
                 ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(map(set_id, sets), pa.int64()), pa.ListArray.from_arrays(ends, np.concatenate(sets))],
                     names=["set", "shingles"])
 
-    return df.select("text").mapInArrow(run, "set long, shingles array<long>")
+    return df.select(_mark("doc_id").alias("place"), "text").mapInArrow(run, "set long, shingles array<long>")
 
 
 def _close(a: Column, b: Column, percent: int) -> Column:
@@ -212,13 +185,19 @@ def _close(a: Column, b: Column, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets are similar enough, by their whole sets."""
+def _verified(pairs: DataFrame, documents: DataFrame, sizes: DataFrame, words: int, percent: int, job: str) -> DataFrame:
+    """The pairs ``a``, ``b`` whose sets are similar enough, by their whole sets, made anew from one text each."""
+    pairs = written(pairs, f"near_duplicates/{job}_pairs")
+    members = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    chosen = sizes.join(members, "set").groupBy("set").agg(F.min("doc_id").alias("id")).select("id").distinct()
+    sets = written(_sets(documents, chosen, words)
+                   .join(members, "set", "left_semi"), f"near_duplicates/{job}_sets")
     left = sets.select(F.col("set").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("set").alias("b"), F.col("shingles").alias("y"))
     both = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(left, "a").join(right, "b")
-            .where(both * 100 >= (F.size("x") + F.size("y") - both) * percent).select("a", "b"))
+    return written(pairs.join(left, "a").join(right, "b")
+                   .where(both * 100 >= (F.size("x") + F.size("y") - both) * percent).select("a", "b").distinct(),
+                   f"near_duplicates/{job}_links")
 
 
 def _pairs(a: Column, b: Column) -> list[Column]:
@@ -242,42 +221,39 @@ def near_duplicate_groups(df: DataFrame, words: int = 5, percent: int = 80) -> D
            .orderBy(F.desc("rows"), "shingle").limit(RANKED_SHINGLES).orderBy("shingle").toPandas())
     order = ShingleOrder(top["shingle"].to_numpy(np.int64), top["rows"].to_numpy(np.int64))
 
-    # A shingle that only one set has in its prefix pairs nothing; most rows end here.
+    # A shingle that only one set has in its prefix pairs nothing; many rows end here.
     group = Window.partitionBy("shingle", "part")
-    hub = F.min(F.struct(F.xxhash64("set", "shingle").alias("draw"), "set", "size")).over(group)
+    drawn = F.array(*[F.min(F.struct(F.xxhash64("set", F.lit(draw)).alias("draw"), "set", "size")).over(group)
+                      for draw in range(DRAWS)])
     shared = written(_prefixes(documents, words, percent, order)
-                     .withColumns({"hub": hub, "low": F.min("set").over(group), "high": F.max("set").over(group)})
+                     .withColumns({"low": F.min("set").over(group), "high": F.max("set").over(group),
+                                   "drawn": F.when(F.count("*").over(group) >= LARGE_GROUP, drawn)})
                      .where(f"low != high or part != {UNSPLIT}").drop("low", "high"), "near_duplicates/shared")
 
-    # First each set is compared with one member of each of its groups, drawn anew for each shingle.
-    # This joins a large group of near copies without listing its pairs.
-    split = shared.where(F.col("part") != UNSPLIT).select("shingle", "hub").distinct()
-    hubs = split.join(split.groupBy("shingle").agg(F.min("hub").alias("top")), "shingle").select("hub", F.col("top").alias("other"))
-    to_hub = shared.select(F.struct(F.lit(0).cast("long").alias("draw"), "set", "size").alias("hub"), F.col("hub").alias("other"))
-    first = written(to_hub.unionByName(hubs).where(F.col("hub.set") != F.col("other.set"))
-                    .where(_close(F.col("hub.size"), F.col("other.size"), percent))
-                    .select(*_pairs(F.col("hub.set"), F.col("other.set"))).distinct(), "near_duplicates/first_pairs")
-    members = shared.select("set").distinct()
-    chosen = sizes.join(members, "set").groupBy("set").agg(F.min("doc_id").alias("id")).select("id").distinct()
-    sets = written(_sets(documents.join(chosen, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi"), words)
-                   .where("set is not null").dropDuplicates(["set"]), "near_duplicates/whole_sets")
-    links = written(_verified(first, sets, percent), "near_duplicates/first_links")
-
-    # Then only sets that are still in different groups need to meet, if they share enough of their prefixes.
-    roots = connected(links)
-    labelled = written(shared.join(roots, F.col("set") == F.col("node"), "left").select(
-        "shingle", "set", "size", "shared", F.coalesce("root", "set").alias("root")), "near_duplicates/labelled")
-    open_groups = labelled.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    still = labelled.join(open_groups.select("shingle"), "shingle")
-    others = still.select("shingle", F.col("root").alias("other_root")).distinct()
-    left = (still.join(others, "shingle").where("root < other_root")
+    # The sets of a large group are first compared with a few drawn from it, and the drawn ones of its
+    # parts with one another.  This joins near copies, however many, without listing their pairs.
+    large = shared.where("drawn is not null")
+    to_drawn = large.select("set", "size", "shared", F.explode("drawn").alias("other"))
+    split = large.where(F.col("part") != UNSPLIT).select("shingle", F.col("drawn")[0].alias("top")).distinct()
+    tops = (split.join(split.groupBy("shingle").agg(F.min("top").alias("other")), "shingle")
+            .select("top.set", "top.size", F.lit(1).cast("long").alias("shared"), "other"))
+    first = (to_drawn.unionByName(tops).where(F.col("set") != F.col("other.set"))
+             .where(_close(F.col("size"), F.col("other.size"), percent))
+             .groupBy(*_pairs(F.col("set"), F.col("other.set"))).agg(F.count("*").alias("met"), F.min("shared").alias("needed"))
+             .where("met >= needed").select("a", "b"))
+    links = _verified(first, documents, sizes, words, percent, "first")
+
+    # Then all sets that are still in different groups meet, if they share enough of their prefixes.
+    labelled = shared.join(connected(links), F.col("set") == F.col("node"), "left").select(
+        "shingle", "set", "size", "shared", F.coalesce("root", "set").alias("root"))
+    others = labelled.select("shingle", F.col("root").alias("other_root")).distinct()
+    left = (labelled.join(others, "shingle").where("root < other_root")
             .select("shingle", "other_root", F.col("set").alias("s"), F.col("size").alias("m"), F.col("shared").alias("k")))
-    right = still.withColumnRenamed("root", "other_root")
+    right = labelled.withColumnRenamed("root", "other_root")
     second = (left.join(right, ["shingle", "other_root"]).where(_close(F.col("m"), F.col("size"), percent))
-              .select(*_pairs(F.col("s"), F.col("set")), F.least("k", "shared").alias("needed"))
-              .groupBy("a", "b").agg(F.count("*").alias("met"), F.max("needed").alias("needed")).where("met >= needed")
-              .join(first, ["a", "b"], "left_anti").select("a", "b"))
-    more = written(_verified(second, sets, percent), "near_duplicates/second_links")
+              .groupBy(*_pairs(F.col("s"), F.col("set"))).agg(F.count("*").alias("met"), F.min(F.least("k", "shared")).alias("needed"))
+              .where("met >= needed").select("a", "b"))
+    more = _verified(second, documents, sizes, words, percent, "second")
 
     groups = connected(links.unionByName(more))
     classes = (sizes.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("first"))
