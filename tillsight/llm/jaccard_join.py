@@ -24,9 +24,8 @@ from tillsight.llm.tables import written
 COUNTED_AT_ONCE = 4_000_000   # shingles whose frequency a task counts together
 FREQUENT = 4                  # occurrences among these that make a shingle frequent
 RANKED_SHINGLES = 200_000     # frequent shingles that the global order knows
-MOST_SHARED = 8               # the longest multi-match prefix asks for so many shared shingles
-LARGE_GROUP = 16              # sets with a common prefix shingle that are first compared with a few of them
-DRAWS = 3                     # how many that is
+SHARED = range(8, 17)         # how many shared shingles a prefix may ask for; small sets ask for fewer
+LARGE_GROUP = 16              # sets with a common prefix shingle that are first compared with one of them
 GROUP_ROWS = 5_000            # rows of a frequent shingle that are searched together
 LARGE_BATCH = 1_000_000
 UNSPLIT = -1
@@ -57,26 +56,31 @@ class ShingleOrder:
         return found
 
 
-def prefix(shingles: np.ndarray, order: ShingleOrder, percent: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """The shingles of a set to compare, their frequencies, and how many of them a partner must share.
+def least_overlap(size: int, percent: int) -> int:
+    """How much of a set any partner shares."""
+    return (percent * size + 99) // 100
 
-    A partner shares at least ``percent`` of the set.  So the first of the
-    shingles beyond that share, and ``shared - 1`` more, hold ``shared`` common
-    ones.  Reading a shingle meets as many sets as it has, one for a rare one; a
-    set met ``shared`` times is verified at a cost that grows with the set.  The
-    cheapest ``shared`` by this estimate is taken.
+
+def prefix(shingles: np.ndarray, order: ShingleOrder, percent: int) -> tuple[np.ndarray, np.ndarray, int, int]:
+    """The shingles of a set to compare, rare ones first, with their frequencies; how many of them a partner
+    must share; and how many shingles of the whole set are rare.
+
+    The first of the shingles beyond the least overlap, and ``shared - 1`` more,
+    hold ``shared`` common ones.  Reading a shingle meets as many sets as it has,
+    one for a rare one; a set met ``shared`` times is verified at a cost that
+    grows with the set.  The cheapest ``shared`` by this estimate is taken.
     """
     n = len(shingles)
-    least = (percent * n + 99) // 100
+    least = least_overlap(n, percent)
     frequency = order.frequency(shingles)
     sequence = np.argsort(frequency, kind="stable")
     shortest = n - least + 1
-    met = np.cumsum(np.maximum(frequency[sequence[:shortest + MOST_SHARED - 1]], 1))
-    choices = np.arange(1, min(MOST_SHARED, least) + 1)
+    met = np.cumsum(np.maximum(frequency[sequence[:shortest + SHARED[-1] - 1]], 1))
+    choices = np.arange(min(SHARED[0], least), min(SHARED[-1], least) + 1)
     reading = met[shortest + choices - 2].astype(float)
     shared = int(choices[np.argmin(reading + reading / choices * n / 8)])
     chosen = sequence[:shortest + shared - 1]
-    return shingles[chosen], frequency[chosen], shared
+    return shingles[chosen], frequency[chosen], shared, int((frequency == 0).sum())
 
 
 def _describe(df: DataFrame, words: int) -> DataFrame:
@@ -116,7 +120,7 @@ def _prefixes(df: DataFrame, words: int, percent: int, order: ShingleOrder) -> D
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
-        names = ["shingle", "part", "set", "size", "shared"]
+        names = ["shingle", "part", "place", "set", "size", "shared", "rare"]
 
         def joined(rows: list[tuple]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows)], names=names)
@@ -130,11 +134,11 @@ def _prefixes(df: DataFrame, words: int, percent: int, order: ShingleOrder) -> D
                 if len(done) >= LARGE_BATCH:
                     done.clear()
                 done.add(name)
-                chosen, frequency, shared = prefix(shingles, shipped.value, percent)
+                chosen, frequency, shared, rare = prefix(shingles, shipped.value, percent)
                 n = len(chosen)
                 parts = 1 + frequency // GROUP_ROWS
-                rows.append((chosen, np.where(parts > 1, name % parts, UNSPLIT), np.full(n, name), np.full(n, len(shingles)),
-                             np.full(n, shared)))
+                rows.append((chosen, np.where(parts > 1, name % parts, UNSPLIT), np.arange(n),
+                             *(np.full(n, value) for value in (name, len(shingles), shared, rare))))
                 held += n
                 if held > LARGE_BATCH:
                     yield joined(rows)
@@ -142,7 +146,7 @@ def _prefixes(df: DataFrame, words: int, percent: int, order: ShingleOrder) -> D
             if rows:
                 yield joined(rows)
 
-    return df.select("text").mapInArrow(run, "shingle long, part long, set long, size long, shared long")
+    return df.select("text").mapInArrow(run, "shingle long, part long, place long, set long, size long, shared long, rare long")
 
 
 def _mark(doc_id: Column | str) -> Column:
@@ -223,36 +227,44 @@ def near_duplicate_groups(df: DataFrame, words: int = 5, percent: int = 80) -> D
 
     # A shingle that only one set has in its prefix pairs nothing; many rows end here.
     group = Window.partitionBy("shingle", "part")
-    drawn = F.array(*[F.min(F.struct(F.xxhash64("set", F.lit(draw)).alias("draw"), "set", "size")).over(group)
-                      for draw in range(DRAWS)])
-    shared = written(_prefixes(documents, words, percent, order)
-                     .withColumns({"low": F.min("set").over(group), "high": F.max("set").over(group),
-                                   "drawn": F.when(F.count("*").over(group) >= LARGE_GROUP, drawn)})
-                     .where(f"low != high or part != {UNSPLIT}").drop("low", "high"), "near_duplicates/shared")
-
-    # The sets of a large group are first compared with a few drawn from it, and the drawn ones of its
-    # parts with one another.  This joins near copies, however many, without listing their pairs.
-    large = shared.where("drawn is not null")
-    to_drawn = large.select("set", "size", "shared", F.explode("drawn").alias("other"))
-    split = large.where(F.col("part") != UNSPLIT).select("shingle", F.col("drawn")[0].alias("top")).distinct()
-    tops = (split.join(split.groupBy("shingle").agg(F.min("top").alias("other")), "shingle")
-            .select("top.set", "top.size", F.lit(1).cast("long").alias("shared"), "other"))
-    first = (to_drawn.unionByName(tops).where(F.col("set") != F.col("other.set"))
-             .where(_close(F.col("size"), F.col("other.size"), percent))
-             .groupBy(*_pairs(F.col("set"), F.col("other.set"))).agg(F.count("*").alias("met"), F.min("shared").alias("needed"))
-             .where("met >= needed").select("a", "b"))
+    # The set with the fewest rare shingles is the most typical of near copies, each of which has edits of its own.
+    typical = F.min(F.struct("rare", "set", "size")).over(group)
+    met = written(_prefixes(documents, words, percent, order)
+                  .withColumns({"low": F.min("set").over(group), "high": F.max("set").over(group),
+                                "hub": F.when(F.count("*").over(group) >= LARGE_GROUP, typical)})
+                  .where(f"low != high or part != {UNSPLIT}").drop("low", "high", "rare"), "near_duplicates/met")
+    # Every partner of a set has at least so many shingles in common with its prefix.
+    fewest = F.least("shared", F.lit(SHARED[0]), F.ceil(F.ceil(F.col("size") * percent / 100) * percent / 100))
+    able = met.groupBy("set", "size", "shared").agg(F.count("*").alias("live")).where(F.col("live") >= fewest).select("set")
+    shared = written(met.join(able, "set"), "near_duplicates/shared")
+
+    # The sets of a large group are first compared with its most typical one, and those of its parts with
+    # one another.  This joins near copies, however many, without listing their pairs.
+    large = shared.where("hub is not null")
+    split = large.where(F.col("part") != UNSPLIT).select("shingle", F.col("hub").alias("top")).distinct()
+    tops = (split.join(split.groupBy("shingle").agg(F.min("top").alias("hub")), "shingle")
+            .select("top.set", "top.size", F.lit(1).cast("long").alias("shared"), "hub"))
+    first = (large.select("set", "size", "shared", "hub").unionByName(tops).where(F.col("set") != F.col("hub.set"))
+             .where(_close(F.col("size"), F.col("hub.size"), percent))
+             .groupBy(*_pairs(F.col("set"), F.col("hub.set"))).agg(F.count("*").alias("times"), F.min("shared").alias("needed"))
+             .where("times >= needed").select("a", "b"))
     links = _verified(first, documents, sizes, words, percent, "first")
 
-    # Then all sets that are still in different groups meet, if they share enough of their prefixes.
+    # Then all sets that are still in different groups meet, if they share enough of their prefixes.  What
+    # lies behind the last shared shingle bounds how much more the two can have in common.
     labelled = shared.join(connected(links), F.col("set") == F.col("node"), "left").select(
-        "shingle", "set", "size", "shared", F.coalesce("root", "set").alias("root"))
+        "shingle", "place", "set", "size", "shared", F.coalesce("root", "set").alias("root"))
     others = labelled.select("shingle", F.col("root").alias("other_root")).distinct()
     left = (labelled.join(others, "shingle").where("root < other_root")
-            .select("shingle", "other_root", F.col("set").alias("s"), F.col("size").alias("m"), F.col("shared").alias("k")))
+            .select("shingle", "other_root", F.col("set").alias("s"), F.col("size").alias("m"), F.col("shared").alias("k"),
+                    F.col("place").alias("at")))
     right = labelled.withColumnRenamed("root", "other_root")
+    behind = F.least(F.col("m") - F.max("at"), F.col("size") - F.max("place")) - 1
     second = (left.join(right, ["shingle", "other_root"]).where(_close(F.col("m"), F.col("size"), percent))
-              .groupBy(*_pairs(F.col("s"), F.col("set"))).agg(F.count("*").alias("met"), F.min(F.least("k", "shared")).alias("needed"))
-              .where("met >= needed").select("a", "b"))
+              .groupBy("s", "set", "m", "size", "k", "shared").agg(F.count("*").alias("times"), behind.alias("behind"))
+              .where("times >= least(k, shared)")
+              .where((F.col("times") + F.col("behind")) * (100 + percent) >= (F.col("m") + F.col("size")) * percent)
+              .select(*_pairs(F.col("s"), F.col("set"))).distinct())
     more = _verified(second, documents, sizes, words, percent, "second")
 
     groups = connected(links.unionByName(more))
