@@ -37,11 +37,6 @@ def month_start(date: Column | str) -> Column:
     return F.trunc(F.col(date) if isinstance(date, str) else date, "month")
 
 
-def month_abbrev(date: Column | str) -> Column:
-    """English three-letter month name, Jan to Dec."""
-    return F.date_format(F.col(date) if isinstance(date, str) else date, "MMM")
-
-
 def month_number_of_abbrev(text: Column | str) -> Column:
     """1 to 12 for an exact month abbreviation (``Jan``..``Dec``), NULL for any other text."""
     text = F.col(text) if isinstance(text, str) else text

@@ -2,8 +2,8 @@
 
 Tail probabilities call the special functions of Apache Commons Math, which
 ships with Spark, through ``try_reflect``.  They are applied to aggregated
-rows (one per month or test), never per sales line, except the normal
-quantile that Shapiro-Wilk needs for each order statistic.
+rows (one per month or test), never per sales line.  The normal quantile, which
+Shapiro-Wilk needs for each order statistic, is plain arithmetic.
 """
 
 from __future__ import annotations
@@ -13,6 +13,24 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Wichura's (1988) rational approximations of the normal quantile, accurate to about 1e-16: numerator and
+# denominator, constant term first, for the centre, the middle and the far tails.
+QUANTILE_CENTRE = (
+    [3.3871328727963666080e0, 1.3314166789178437745e2, 1.9715909503065514427e3, 1.3731693765509461125e4,
+     4.5921953931549871457e4, 6.7265770927008700853e4, 3.3430575583588128105e4, 2.5090809287301226727e3],
+    [1.0, 4.2313330701600911252e1, 6.8718700749205790830e2, 5.3941960214247511077e3,
+     2.1213794301586595867e4, 3.9307895800092710610e4, 2.8729085735721942674e4, 5.2264952788528545610e3])
+QUANTILE_MIDDLE = (
+    [1.42343711074968357734e0, 4.63033784615654529590e0, 5.76949722146069140550e0, 3.64784832476320460504e0,
+     1.27045825245236838258e0, 2.41780725177450611770e-1, 2.27238449892691845833e-2, 7.74545014278341407640e-4],
+    [1.0, 2.05319162663775882187e0, 1.67638483018380384940e0, 6.89767334985100004550e-1,
+     1.48103976427480074590e-1, 1.51986665636164571966e-2, 5.47593808499534494600e-4, 1.05075007164441684324e-9])
+QUANTILE_FAR = (
+    [6.65790464350110377720e0, 5.46378491116411436990e0, 1.78482653991729133580e0, 2.96560571828504891230e-1,
+     2.65321895265761230930e-2, 1.24266094738807843860e-3, 2.71155556874348757815e-5, 2.01033439929228813265e-7],
+    [1.0, 5.99832206555887937690e-1, 1.36929880922735805310e-1, 1.48753612908506148525e-2,
+     7.86869131145613259100e-4, 1.84631831751005468180e-5, 1.42151175831644588870e-7, 2.04426310338993978564e-15])
+
 _SPECIAL = "org.apache.commons.math3.special."
 
 
@@ -31,10 +49,6 @@ def erfc(x: Column) -> Column:
     return _special("Erf", "erfc", x)
 
 
-def erf_inv(x: Column) -> Column:
-    return _special("Erf", "erfInv", x)
-
-
 def log_gamma(x: Column) -> Column:
     return _special("Gamma", "logGamma", x)
 
@@ -44,9 +58,20 @@ def normal_sf(z: Column) -> Column:
     return erfc(z / math.sqrt(2.0)) / 2
 
 
+def _ratio(coefficients: tuple[list[float], list[float]], x: Column) -> Column:
+    top, bottom = (F.lit(c[-1]) for c in coefficients)
+    for a, b in list(zip(*coefficients))[-2::-1]:
+        top, bottom = top * x + a, bottom * x + b
+    return top / bottom
+
+
 def normal_quantile(q: Column) -> Column:
-    """Phi^-1(q) of the standard normal distribution."""
-    return erf_inv(q * 2 - 1) * math.sqrt(2.0)
+    """Phi^-1(q) of the standard normal distribution, for 0 < q < 1."""
+    centre = q - 0.5
+    near = 0.180625 - centre * centre
+    tail = F.sqrt(-F.log(F.least(q, 1 - q)))
+    far = F.when(tail <= 5, _ratio(QUANTILE_MIDDLE, tail - 1.6)).otherwise(_ratio(QUANTILE_FAR, tail - 5))
+    return F.when(F.abs(centre) <= 0.425, centre * _ratio(QUANTILE_CENTRE, near)).otherwise(F.signum(centre) * far)
 
 
 def t_two_sided_p(t: Column, df: Column) -> Column:

@@ -29,11 +29,13 @@ def first_purchase_dates(lines: DataFrame) -> DataFrame:
 def flag_new_customers(lines: DataFrame) -> DataFrame:
     """Every line with its customer's first date and ``Is_New_Customer``.
 
-    A shuffle join of the lines with the per-customer first dates; adaptive
-    execution splits the partition of a very large buyer across tasks.
+    The key is wrapped in a struct so that the join shuffles both sides for
+    itself instead of reusing the partitions of the grouped first dates; only
+    then can adaptive execution split the partition of a very large buyer.
     """
-    firsts = first_purchase_dates(lines)
-    return (lines.join(firsts, "CustomerID", "inner")
+    firsts = first_purchase_dates(lines).withColumnRenamed("CustomerID", "_buyer")
+    return (lines.join(firsts, F.struct(F.col("CustomerID").alias("id")) == F.struct(F.col("_buyer").alias("id")), "inner")
+            .drop("_buyer")
             .withColumn("Is_New_Customer", F.col("Transaction_Date") == F.col("Min_Transaction_Date")))
 
 
@@ -127,6 +129,21 @@ def monthly_retention(lines: DataFrame) -> DataFrame:
     return retention_rates(months)
 
 
+def weekly_retention(lines: DataFrame) -> DataFrame:
+    """``monthly_retention`` by week, named by its Monday; "previous" is the previous week with sales."""
+    week = lambda date: F.date_trunc("week", date).cast("date").alias("Week")
+    active = lines.groupBy(week("Transaction_Date")).agg(F.count_distinct("CustomerID").alias("customers_curr_week"))
+    once = (lines.groupBy("CustomerID").agg(F.count(F.lit(1)).alias("lines"), F.min("Transaction_Date").alias("date"))
+            .filter(F.col("lines") == 1).groupBy(week("date")).agg(F.count(F.lit(1)).alias("once")))
+    curr, prev = F.col("customers_curr_week"), F.col("customers_prev_week")
+    return (active.join(once, "Week", "left").withColumn("once", F.coalesce("once", F.lit(0)))
+            .withColumn("customers_prev_week", previous_row("customers_curr_week", "Week").cast("bigint"))
+            .withColumn("one_time_prev_week", previous_row("once", "Week").cast("bigint"))
+            .select("Week", "customers_curr_week", "customers_prev_week", "one_time_prev_week",
+                    F.bround(guarded_percent(prev - F.col("one_time_prev_week"), curr, prev), 2).alias("CRR"),
+                    F.bround(guarded_percent(curr - prev, prev, prev), 2).alias("customer_growth_pct")))
+
+
 def retention_rates(months: DataFrame) -> DataFrame:
     """Rates from ``(Month, customers_curr_month, one_time)`` month rows."""
     with_prev = (months

@@ -49,10 +49,11 @@ def new_customer_share_by_coupon(lines: DataFrame) -> DataFrame:
     """Per month and status, the share of lines bought on the customer's first day.
 
     Lines are rolled up per customer, day and status first, so the first-day
-    window never holds more than a few rows per customer and day.
+    window never holds more than a few rows per customer and day.  Lines
+    without a status are in no share, but their day can be the first.
     """
-    days = customer_day_rollup(lines.filter(F.col("Coupon_Status").isNotNull()),
-                               "Month", "Coupon_Status", lines=F.count(F.lit(1)))
+    days = customer_day_rollup(lines, "Month", "Coupon_Status", lines=F.count(F.lit(1))).filter(
+        F.col("Coupon_Status").isNotNull())
     shares = days.groupBy("Month", "Coupon_Status").agg(
         (F.sum(F.when(F.col("is_first_day"), F.col("lines")).otherwise(0)) / F.sum("lines"))
         .alias("new_share"))

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import month_number_of_abbrev
-from tillsight.functions.joins import broadcast_if_bounded
 from tillsight.sources.ingest import date_problem
 
 
@@ -28,7 +27,7 @@ def lookup_coverage(valid_lines: DataFrame, tax: DataFrame, coupons: DataFrame)
     offer_months = (coupons.filter(month_number_of_abbrev("Month").isNotNull())
                     .groupBy("Product_Category", month_number_of_abbrev("Month").alias("Month"))
                     .agg(F.count(F.lit(1)).alias("offers")))
-    with_offers = per_month.join(broadcast_if_bounded(offer_months), ["Product_Category", "Month"], "left")
+    with_offers = per_month.join(offer_months, ["Product_Category", "Month"], "left")
     per_category = with_offers.groupBy("Product_Category").agg(
         F.sum("lines").alias("lines"),
         F.sum(F.when(F.col("offers").isNull(), F.col("used")).otherwise(0)).cast("bigint")
@@ -39,8 +38,8 @@ def lookup_coverage(valid_lines: DataFrame, tax: DataFrame, coupons: DataFrame)
         F.count_if(F.col("offers") > 1).cast("int").alias("doubled_coupon_months"))
     taxed = tax.select("Product_Category").distinct().withColumn("_taxed", F.lit(True))
     return (per_category
-            .join(broadcast_if_bounded(coupon_stats), "Product_Category", "left")
-            .join(broadcast_if_bounded(taxed), "Product_Category", "left")
+            .join(coupon_stats, "Product_Category", "left")
+            .join(taxed, "Product_Category", "left")
             .select("Product_Category", "lines",
                     F.coalesce("_taxed", F.lit(False)).alias("has_tax"),
                     F.coalesce("coupon_months", F.lit(0)).alias("coupon_months"),
@@ -64,7 +63,7 @@ def _one_row(parts: list[DataFrame], names: list[str]) -> DataFrame:
 
 def sales_quality_report(raw_sales: DataFrame, customers: DataFrame, tax: DataFrame) -> DataFrame:
     """One-row quality summary of the raw export."""
-    taxed = broadcast_if_bounded(tax.select("Product_Category").distinct().withColumn("_taxed", F.lit(True)))
+    taxed = tax.select("Product_Category").distinct().withColumn("_taxed", F.lit(True))
     scan = raw_sales.withColumn("_invalid", date_problem("Transaction_Date").isNotNull()).join(
         taxed, "Product_Category", "left")
     main = scan.agg(

@@ -45,11 +45,12 @@ def anova_oneway(df: DataFrame, value: str, factor: str, by: list[str] | tuple =
     else:
         w = F.col(weight).cast("double")
         means = kept.groupBy(*by, factor).agg((F.sum(w * x) / F.sum(w)).alias("_m"))
-        # One row per group and level: bounded by the number of groups, not by the data.
-        levels = (kept.join(F.broadcast(means), [*by, factor], "inner")
+        levels = (kept.join(means, [*by, factor], "inner")
                   .groupBy(*by, factor)
                   .agg(F.sum(w).cast("bigint").alias("_n"), F.first("_m").alias("_m"),
-                       (F.sum(w * (x - F.col("_m")) * (x - F.col("_m"))) / F.sum(w)).alias("_v")))
+                       # Rounding in the mean must not give a constant level a variance.
+                   F.when(F.min(x) == F.max(x), F.lit(0.0))
+                   .otherwise(F.sum(w * (x - F.col("_m")) * (x - F.col("_m"))) / F.sum(w)).alias("_v")))
     g = Window.partitionBy(*by)
     grand = F.sum(F.col("_n") * F.col("_m")).over(g) / F.sum("_n").over(g)
     dev = levels.withColumn("_d", F.col("_n") * (F.col("_m") - grand) * (F.col("_m") - grand))
@@ -70,10 +71,14 @@ def _exact_mw_upper(u: int, n1: int, n2: int) -> float:
 
     The counts of U values are the coefficients of the Gaussian binomial
     coefficient [n1 + n2 choose m]_q, m = min(n1, n2), built by alternating
-    multiplication by (1 - q^(n+i)) and division by (1 - q^i).
+    multiplication by (1 - q^(n+i)) and division by (1 - q^i).  The counts are
+    symmetric, so the upper tail is summed from the low end, where rounding
+    has not piled up and only the coefficients of the tail are needed.
     """
     m, n = min(n1, n2), max(n1, n2)
-    size = m * n + 1
+    size = m * n - u + 1
+    if size <= 0:
+        return 0.0
     poly = np.zeros(size)
     poly[0] = 1.0
     for i in range(1, m + 1):
@@ -82,8 +87,7 @@ def _exact_mw_upper(u: int, n1: int, n2: int) -> float:
             poly[k:] = poly[k:] - poly[:size - k].copy()
         for r in range(i):
             poly[r::i] = np.cumsum(poly[r::i])
-    total = poly.sum()
-    return float(poly[u:].sum() / total) if u < size else 0.0
+    return float(min(1.0, max(0.0, poly.sum() / math.comb(n + m, m))))
 
 
 @pandas_udf(DoubleType())
@@ -150,6 +154,9 @@ SW_LARGE_MEAN = [-1.5861, -0.31082, -0.083751, 0.0038915]     # in ln n, for n >
 SW_LARGE_LOG_SD = [-0.4803, -0.082676, 0.0030302]             # in ln n
 
 
+TIES_PER_TASK = 10_000
+
+
 def _poly(coefs: list[float], x: Column) -> Column:
     out = F.lit(coefs[-1])
     for c in reversed(coefs[:-1]):
@@ -166,14 +173,17 @@ def shapiro_wilk(df: DataFrame, value: str, by: list[str] | tuple = (), min_n: i
     """Shapiro-Wilk W and p-value per group (Royston's AS R94 approximation).
 
     Each row receives its order statistic's weight through its rank from
-    ``value_ranks``; W and the normalising transformation run on the
-    aggregated row.  A constant group gives W = p = 1.  ``calibrated`` is
+    ``value_ranks``; the ranks of a long run of ties are dealt out in chunks.
+    W and the normalising transformation run on the aggregated row.  A constant group gives W = p = 1.  ``calibrated`` is
     false above ``calibrated_max`` rows, where the p-value formula is
     extrapolated.  With ``weight`` each input row stands for that many rows.
     """
     by = list(by)
     ranks = value_ranks(df, value, by, weight=weight).filter(F.col("n") >= min_n)
-    per_rank = (ranks.withColumn("i", F.explode(F.sequence(F.col("below") + 1, F.col("below") + F.col("c"))))
+    last = F.col("below") + F.col("c")
+    chunks = (ranks.withColumn("_from", F.explode(F.sequence(F.col("below") + 1, last, F.lit(TIES_PER_TASK))))
+              .withColumn("_to", F.least(F.col("_from") + (TIES_PER_TASK - 1), last)).repartition(*by, value, "_from"))
+    per_rank = (chunks.withColumn("i", F.explode(F.sequence("_from", "_to")))
                 .withColumn("_m", _sw_m(F.col("i").cast("double"), F.col("n").cast("double"))))
     x = F.col(value).cast("double")
     n_col = F.col("n").cast("double")
@@ -233,16 +243,18 @@ def ols_sums(points: DataFrame, y: str, x: str, by: list[str] | tuple = ()) -> D
 
 
 def _fit_columns(sums: DataFrame) -> DataFrame:
-    n = F.col("n").cast("double")
+    """Coefficients and errors; all NULL for fewer than 3 points or a constant ``x``."""
     ok = (F.col("n") >= 3) & (F.col("Sxx") > 0)
-    b = F.when(ok, F.col("Sxy") / F.col("Sxx"))
-    return (sums.withColumn("b", b)
+    n, sxx = F.when(ok, F.col("n").cast("double")), F.when(ok, F.col("Sxx"))
+    sse = F.col("Syy") - F.col("b") * F.col("Sxy")
+    return (sums.withColumn("b", F.try_divide("Sxy", sxx))
             .withColumn("a", F.col("my") - F.col("b") * F.col("mx"))
-            .withColumn("SSE", F.greatest(F.col("Syy") - F.col("b") * F.col("Sxy"), F.lit(0.0)))
-            .withColumn("s2", F.col("SSE") / (n - 2))
-            .withColumn("se_b", F.sqrt(F.col("s2") / F.col("Sxx")))
-            .withColumn("se_a", F.sqrt(F.col("s2") * (1 / n + F.col("mx") * F.col("mx") / F.col("Sxx"))))
-            .withColumn("dof", (n - 2)))
+            .withColumn("SSE", F.when(sse > 0, sse).when(sse.isNotNull(), 0.0))
+            .withColumn("s2", F.try_divide("SSE", n - 2))
+            .withColumn("se_b", F.sqrt(F.try_divide("s2", sxx)))
+            .withColumn("se_a", F.sqrt(F.col("s2") * (F.try_divide(F.lit(1.0), n)
+                                                      + F.try_divide(F.col("mx") * F.col("mx"), sxx))))
+            .withColumn("dof", n - 2))
 
 
 def ols_coefficients(points: DataFrame, y: str, x: str, by: list[str] | tuple = ()) -> DataFrame:
@@ -253,7 +265,7 @@ def ols_coefficients(points: DataFrame, y: str, x: str, by: list[str] | tuple =
                     F.struct(F.lit(x).alias("term"), F.col("b").alias("coef"), F.col("se_b").alias("std_err")))
     long_df = fit.select(*by, "dof", "_q", F.explode(terms).alias("t_")).select(*by, "dof", "_q", "t_.*")
     se_ok = F.col("std_err") > 0
-    t = F.when(se_ok, F.col("coef") / F.col("std_err"))
+    t = F.when(se_ok, F.try_divide("coef", "std_err"))
     return (long_df.withColumn("t", t)
             .withColumn("p_value", F.when(se_ok, t_two_sided_p(F.col("t"), F.col("dof"))))
             .withColumn("ci_low", F.col("coef") - F.col("_q") * F.col("std_err"))
@@ -265,16 +277,16 @@ def ols_fit_statistics(points: DataFrame, y: str, x: str, by: list[str] | tuple
     """R squared, adjusted R squared, F and its p, log-likelihood, AIC and BIC."""
     by = list(by)
     fit = _fit_columns(ols_sums(points, y, x, by))
-    n = F.col("n").cast("double")
     ok = (F.col("n") >= 3) & (F.col("Sxx") > 0) & (F.col("Syy") > 0) & (F.col("SSE") > 0)
-    r2 = 1 - F.col("SSE") / F.col("Syy")
-    ll = -n / 2 * (math.log(2 * math.pi) + F.log(F.col("SSE") / n) + 1)
-    f_stat = (F.col("b") / F.col("se_b")) ** 2
+    n = F.when(ok, F.col("n").cast("double"))
+    r2 = 1 - F.try_divide("SSE", "Syy")
+    ll = -n / 2 * (math.log(2 * math.pi) + F.log(F.try_divide(F.col("SSE"), n)) + 1)
+    f_stat = F.try_divide("b", "se_b") ** 2
     return fit.select(
         *by, F.col("n").cast("bigint").alias("n"), F.lit(1).alias("df_model"),
         (F.col("n") - 2).cast("bigint").alias("df_resid"),
         F.when(ok, r2).alias("r_squared"),
-        F.when(ok, 1 - (1 - r2) * (n - 1) / (n - 2)).alias("adj_r_squared"),
+        F.when(ok, 1 - F.try_divide((1 - r2) * (n - 1), n - 2)).alias("adj_r_squared"),
         F.when(ok, f_stat).alias("f_statistic"),
         F.when(ok, f_upper_p(f_stat, F.lit(1.0), n - 2)).alias("f_p_value"),
         F.when(ok, ll).alias("log_likelihood"),
@@ -302,11 +314,11 @@ def ols_residual_diagnostics(points: DataFrame, y: str, x: str, order_by: str) -
         F.avg(F.col("_c") ** 2).alias("m2"), F.avg(F.col("_c") ** 3).alias("m3"), F.avg(F.col("_c") ** 4).alias("m4"),
         F.sum(F.col("_d") ** 2).alias("_dd"), F.sum(F.col("_e") ** 2).alias("_ee"),
         F.sum(xc).alias("_sx"), F.sum(xc * xc).alias("_sxx"))
-    n = F.col("n")
-    skew = F.when(F.col("m2") > 0, F.col("m3") / F.col("m2") ** 1.5)
-    kurt = F.when(F.col("m2") > 0, F.col("m4") / F.col("m2") ** 2)
+    skew = F.try_divide(F.col("m3"), F.col("m2") ** 1.5)
+    kurt = F.try_divide(F.col("m4"), F.col("m2") ** 2)
     out = mom.withColumn("skew", skew).withColumn("kurtosis", kurt)
     s, k = F.col("skew"), F.col("kurtosis")
+    n = F.when(F.col("n") >= 8, F.col("n"))  # both z-scores need 8 points
     # D'Agostino's skewness z-score.
     yv = s * F.sqrt((n + 1) * (n + 3) / (6 * (n - 2)))
     beta2 = 3 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
@@ -321,29 +333,33 @@ def ols_residual_diagnostics(points: DataFrame, y: str, x: str, order_by: str) -
     sb1 = 6 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * F.sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
     big_a = 6 + 8 / sb1 * (2 / sb1 + F.sqrt(1 + 4 / (sb1 * sb1)))
     denom = 1 + xk * F.sqrt(2 / (big_a - 4))
-    z2 = (1 - 2 / (9 * big_a) - F.cbrt((1 - 2 / big_a) / denom)) / F.sqrt(2 / (9 * big_a))
-    omnibus = F.when((n >= 8) & (denom != 0), z1 * z1 + z2 * z2)
+    z2 = (1 - 2 / (9 * big_a) - F.cbrt(F.try_divide(1 - 2 / big_a, denom))) / F.sqrt(2 / (9 * big_a))
+    omnibus = z1 * z1 + z2 * z2
+    n = F.col("n")
     jb = n / 6 * (s * s + (k - 3) * (k - 3) / 4)
     trace = n + F.col("_sxx")
     det = n * F.col("_sxx") - F.col("_sx") * F.col("_sx")
-    disc = F.sqrt(F.greatest(trace * trace - 4 * det, F.lit(0.0)))
+    gap = trace * trace - 4 * det
+    disc = F.sqrt(F.when(gap > 0, gap).when(gap.isNotNull(), 0.0))
     lam_max, lam_min = (trace + disc) / 2, (trace - disc) / 2
     return out.select(
         omnibus.alias("omnibus"), chi2_2df_p(omnibus).alias("omnibus_p_value"),
         "skew", "kurtosis",
-        F.when(F.col("_ee") > 0, F.col("_dd") / F.col("_ee")).alias("durbin_watson"),
+        F.try_divide("_dd", "_ee").alias("durbin_watson"),
         jb.alias("jarque_bera"), chi2_2df_p(jb).alias("jb_p_value"),
-        F.when(lam_min > 0, F.sqrt(lam_max / lam_min)).alias("condition_number"))
+        F.when(lam_min > 0, F.sqrt(F.try_divide(lam_max, lam_min))).alias("condition_number"))
 
 
 def pearson_test(points: DataFrame, x: str, y: str, by: list[str] | tuple = ()) -> DataFrame:
     """Pearson r and its two-sided p-value (Student t with n - 2 degrees of freedom)."""
     sums = ols_sums(points, y, x, by)
     n = F.col("n").cast("double")
-    r = F.when((F.col("Sxx") > 0) & (F.col("Syy") > 0), F.col("Sxy") / F.sqrt(F.col("Sxx") * F.col("Syy")))
-    t = F.col("r") * F.sqrt((n - 2) / (1 - F.col("r") * F.col("r")))
+    r = F.when((F.col("Sxx") > 0) & (F.col("Syy") > 0),
+               F.try_divide(F.col("Sxy"), F.sqrt(F.col("Sxx")) * F.sqrt(F.col("Syy"))))
+    within = F.when(r > 1, 1.0).when(r < -1, -1.0).otherwise(r)
+    t = F.col("r") * F.sqrt(F.try_divide(n - 2, 1 - F.col("r") * F.col("r")))
     p = (F.when(F.col("r").isNull() | (F.col("n") < 3), F.lit(None).cast("double"))
          .when(F.abs(F.col("r")) >= 1, F.lit(0.0))
          .otherwise(t_two_sided_p(t, n - 2)))
-    return sums.withColumn("r", F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r))) \
+    return sums.withColumn("r", within) \
         .select(*by, F.col("n").cast("bigint").alias("n"), "r", p.alias("p_value"))

@@ -124,8 +124,3 @@ def sku_sales_summary(lines: DataFrame) -> DataFrame:
         F.sum("Invoice").alias("revenue"), F.count_distinct("CustomerID").alias("customers"),
         F.min("Transaction_Date").alias("first_date"), F.max("Transaction_Date").alias("last_date"),
         F.count_distinct("Product_Description").alias("descriptions"))
-
-
-def grid_pivot_labels(df: DataFrame, column: str) -> list:
-    """Distinct labels of a small aggregated column, for a wide pivot's column list."""
-    return [r[0] for r in df.select(column).distinct().orderBy(column).collect()]

@@ -1,6 +1,6 @@
 """Fast estimates for very large histories: sketch-based distinct counts and quantiles.
 
-Both aggregates merge fixed-size sketches (HyperLogLog++ and Greenwald-Khanna
+Both aggregates merge fixed-size sketches (HyperLogLog and Greenwald-Khanna
 summaries) across tasks, so memory per month stays bounded however many lines
 it holds, unlike exact distinct counts and percentiles.
 """
@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 
 from tillsight.plans.inputs import priced_lines
 
-# Relative standard deviation of the distinct-count sketch (1%).
-DISTINCT_RSD = 0.01
+# 2^14 registers: about 0.8% standard error, and as good as exact for the few customers of a small month.
+DISTINCT_LOG_REGISTERS = 14
 # Rank accuracy of the quantile sketch: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10000
 
 
 def approx_monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return (priced_lines(spark, data_dir).groupBy("Month")
-            .agg(F.approx_count_distinct("CustomerID", DISTINCT_RSD).alias("active_customers_estimate")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("CustomerID", DISTINCT_LOG_REGISTERS)).alias("active_customers_estimate")))
 
 
 def approx_invoice_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -117,6 +117,24 @@ retention AS (
 MONTHLY_RETENTION_SQL = with_lines("").rstrip() + "," + _RETENTION_BODY + "\nSELECT * FROM retention"
 
 
+def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.weekly_retention(priced_lines(spark, data_dir))
+
+
+WEEKLY_RETENTION_SQL = with_lines("").rstrip() + """,
+once AS (
+  SELECT date_trunc('week', min(Transaction_Date))::DATE AS Week FROM lines GROUP BY CustomerID HAVING count(*) = 1),
+weeks AS (
+  SELECT date_trunc('week', Transaction_Date)::DATE AS Week, count(DISTINCT CustomerID) AS curr FROM lines GROUP BY 1),
+steps AS (
+  SELECT w.Week, curr, lag(curr, 1, 0) OVER (ORDER BY w.Week) AS prev, lag(n, 1, 0) OVER (ORDER BY w.Week) AS one
+  FROM (SELECT w.Week, curr, (SELECT count(*) FROM once o WHERE o.Week = w.Week) AS n FROM weeks w) w)
+SELECT Week, curr AS customers_curr_week, prev AS customers_prev_week, one AS one_time_prev_week,
+       CASE WHEN prev = 0 THEN 0.0 ELSE round_even((prev - one) / curr * 100, 2) END AS CRR,
+       CASE WHEN prev = 0 THEN 0.0 ELSE round_even((curr / prev - 1) * 100, 2) END AS customer_growth_pct
+FROM steps"""
+
+
 def monthly_retention_with_closing_row(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = priced_lines(spark, data_dir)
     return ops.with_closing_row(ops.monthly_retention(lines), lines)

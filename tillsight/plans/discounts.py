@@ -64,8 +64,9 @@ def new_customer_share_by_coupon(spark: SparkSession, data_dir: str) -> DataFram
 
 NEW_CUSTOMER_SHARE_BY_COUPON_SQL = with_lines("").rstrip() + """,
 flagged AS (
-  SELECT *, Transaction_Date = min(Transaction_Date) OVER (PARTITION BY CustomerID) AS is_new
-  FROM lines WHERE Coupon_Status IS NOT NULL
+  SELECT * FROM (
+    SELECT *, Transaction_Date = min(Transaction_Date) OVER (PARTITION BY CustomerID) AS is_new FROM lines)
+  WHERE Coupon_Status IS NOT NULL
 )
 SELECT m.Month, s.Coupon_Status,
        coalesce(avg(CASE WHEN f.is_new THEN 1.0 ELSE 0.0 END), 0.0) AS new_share

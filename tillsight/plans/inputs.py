@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators.pricing import price_lines
-from tillsight.sources.ingest import split_customers, valid_sales, valid_spend
+from tillsight.sources.ingest import valid_sales, valid_spend
 from tillsight.sources.tables import (TABLE_NAMES, read_coupons, read_customers, read_sales,
-                                      read_spend, read_table, read_tax)
+                                      read_spend, read_tax, table_path)
 
 
-def shop_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, name) for name in TABLE_NAMES}
+def stored_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The five exports with the columns and types that their files have."""
+    return {name: spark.read.parquet(table_path(data_dir, name)) for name in TABLE_NAMES}
 
 
 def priced_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,10 +21,6 @@ def priced_lines(spark: SparkSession, data_dir: str) -> DataFrame:
                        read_coupons(spark, data_dir))
 
 
-def typed_spend(spend_raw: DataFrame) -> DataFrame:
-    return valid_spend(spend_raw)
-
-
 def spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_spend(read_spend(spark, data_dir))
 
@@ -31,7 +28,3 @@ def spend(spark: SparkSession, data_dir: str) -> DataFrame:
 def customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer register as stored (the promise is one row per customer)."""
     return read_customers(spark, data_dir)
-
-
-def checked_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_customers(read_customers(spark, data_dir))[0]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import profiling as ops
-from tillsight.plans.inputs import shop_tables
+from tillsight.plans.inputs import stored_tables
 from tillsight.sources.tables import SCHEMAS, read_sales
 
 SALES_PREVIEW_ORDER = ["Transaction_ID", "Product_SKU", "Product_Description", "Quantity", "Avg_Price",
@@ -15,7 +15,7 @@ SALES_CORRELATION_COLUMNS = ["CustomerID", "Avg_Price", "Quantity", "Delivery_Ch
 
 
 def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.schema_profile(shop_tables(spark, data_dir))
+    return ops.schema_profile(stored_tables(spark, data_dir))
 
 
 def _per_column_sql(value_sql: str, value_name: str, with_type: bool) -> str:
@@ -32,14 +32,14 @@ SCHEMA_PROFILE_SQL = _per_column_sql("count({c})", "non_null", True)
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.null_counts(shop_tables(spark, data_dir))
+    return ops.null_counts(stored_tables(spark, data_dir))
 
 
 NULL_COUNTS_SQL = _per_column_sql("count(*) - count({c})", "nulls", False)
 
 
 def table_has_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.table_has_nulls(shop_tables(spark, data_dir))
+    return ops.table_has_nulls(stored_tables(spark, data_dir))
 
 
 TABLE_HAS_NULLS_SQL = "\nUNION ALL\n".join(
@@ -48,7 +48,7 @@ TABLE_HAS_NULLS_SQL = "\nUNION ALL\n".join(
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.table_shape(shop_tables(spark, data_dir))
+    return ops.table_shape(stored_tables(spark, data_dir))
 
 
 TABLE_SHAPE_SQL = "\nUNION ALL\n".join(

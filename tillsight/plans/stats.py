@@ -82,6 +82,21 @@ def monthly_discount_test(spark: SparkSession, data_dir: str) -> DataFrame:
         p.alias("p_value"), (p < 0.05).alias("significant"))
 
 
+def coupon_uplift_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and category, mean invoice of used-coupon lines against not-used ones, with a Mann-Whitney test.
+
+    Values are compared after rounding to 6 decimals, so that float noise does not break ties.
+    """
+    by = ["Month", "Product_Category"]
+    used = F.col("Coupon_Status") == "Used"
+    lines = (priced_lines(spark, data_dir).filter(F.col("Coupon_Status").isin("Used", "Not Used"))
+             .withColumn("_value", F.round("Invoice", 6)))
+    means = lines.groupBy(*by).agg(F.avg(F.when(used, F.col("Invoice"))).alias("mean_used"),
+                                   F.avg(F.when(~used, F.col("Invoice"))).alias("mean_not_used"))
+    return (ops.mann_whitney(lines, "_value", used, by).join(means, by)
+            .select(*by, F.col("n1").alias("n_used"), F.col("n2").alias("n_not_used"), "mean_used", "mean_not_used", "p_value"))
+
+
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_roi(spark, data_dir)
 

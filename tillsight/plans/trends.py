@@ -60,6 +60,12 @@ def revenue_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.revenue_by_location(priced_lines(spark, data_dir), customers(spark, data_dir))
 
 
+def revenue_by_location_formatted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month by region revenue grid as dollar text."""
+    grid = revenue_by_location(spark, data_dir)
+    return grid.select("Month", "Location", dollar_text(F.col("revenue")).alias("revenue_text"))
+
+
 _LOCATED = """,
 located AS (
   SELECT l.*, c.Location FROM lines l JOIN customer_data c ON l.CustomerID = c.CustomerID
@@ -72,6 +78,9 @@ FROM (SELECT DISTINCT Month FROM located) m CROSS JOIN (SELECT DISTINCT Location
 LEFT JOIN located l ON l.Month = m.Month AND l.Location = g.Location
 GROUP BY 1, 2"""
 
+REVENUE_BY_LOCATION_FORMATTED_SQL = (
+    "SELECT Month, Location, '$' || format('{:,.2f}', revenue) AS revenue_text FROM (" + REVENUE_BY_LOCATION_SQL + ")")
+
 
 def monthly_kpis_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.monthly_kpis_by_location(priced_lines(spark, data_dir), customers(spark, data_dir))

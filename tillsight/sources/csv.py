@@ -1,28 +1,35 @@
 """Comma-separated exports with a header row, read into typed tables.
 
 The shop's exports are read with their declared schemas (no inference pass
-over the data); ``infer=True`` is there for exploring an unknown file.
+over the data); ``infer=True`` is there for exploring an unknown file.  Rows
+that do not fit the schema are kept apart with their text.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillsight.sources.tables import SCHEMAS
 
+MISFIT = "_misfit"
+
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, infer: bool = False,
              null_value: str = "") -> DataFrame:
     """Read headed CSV files at ``path`` (a file, folder or glob).
 
-    Fields keep their text exactly (no trimming).  ``null_value`` is the text
-    that stands for a missing value; with the default, empty fields are NULL,
-    and an export that must keep empty text apart from NULL writes its NULLs
-    as another marker such as ``\\N``.  With neither ``schema`` nor ``infer``
-    every column is text.
+    Quoted fields may hold commas, line breaks and doubled quotes, so a file is
+    read by one task: deliver large exports as many files.  Fields keep their
+    text exactly (no trimming).  ``null_value`` is the text that stands for a
+    missing value; with the default, empty fields are NULL, and an export that
+    must keep empty text apart from NULL writes its NULLs as another marker
+    such as ``\\N``.  With neither ``schema`` nor ``infer`` every column is text.
     """
     reader = (spark.read.option("header", "true").option("mode", "PERMISSIVE").option("nullValue", null_value)
+              .option("multiLine", "true").option("quote", '"').option("escape", '"')
+              .option("columnNameOfCorruptRecord", MISFIT).option("columnPruning", "false")
               .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     if schema is not None:
         reader = reader.schema(schema)
@@ -31,9 +38,24 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, i
     return reader.csv(path)
 
 
+def split_export_csv(spark: SparkSession, path: str, table: str, null_value: str = "") -> tuple[DataFrame, DataFrame]:
+    """One of the shop's exports from CSV: its typed rows, and a quarantine of rows that do not fit its schema.
+
+    The quarantine has the ``row`` as text and, as ``reason``, the columns without a usable value.
+    """
+    schema = SCHEMAS[table]
+    rows = read_csv(spark, path, StructType([*schema.fields, StructField(MISFIT, StringType())]), null_value=null_value)
+    unusable = F.concat_ws(", ", *[F.when(F.col(c).isNull(), c) for c in schema.names])
+    reason = F.when(unusable == "", "more fields than columns").otherwise(F.concat(F.lit("no usable value: "), unusable))
+    # Spark refuses to tell misfits in a query that reads no other column, such as a count; this reads them all.
+    parsed = unusable >= ""
+    return (rows.filter(F.col(MISFIT).isNull() & parsed).select(*schema.names),
+            rows.filter(F.col(MISFIT).isNotNull() & parsed).select(reason.alias("reason"), F.col(MISFIT).alias("row")))
+
+
 def read_export_csv(spark: SparkSession, path: str, table: str, null_value: str = "") -> DataFrame:
-    """One of the shop's exports (``online_sales``, ``discount_coupon``, ...) from CSV, with its schema."""
-    return read_csv(spark, path, SCHEMAS[table], null_value=null_value)
+    """The typed rows of one of the shop's exports (``online_sales``, ``discount_coupon``, ...)."""
+    return split_export_csv(spark, path, table, null_value)[0]
 
 
 def read_export_folder(spark: SparkSession, folder: str, tables: list[str],

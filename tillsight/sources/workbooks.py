@@ -136,9 +136,3 @@ def read_workbooks(spark: SparkSession, path: str, schema: StructType) -> DataFr
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
              .option("recursiveFileLookup", "true").load(path).select("content"))
     return files.mapInPandas(_decoder(schema), schema)
-
-
-def read_register_folders(spark: SparkSession, folders: dict[str, str],
-                          schemas: dict[str, StructType]) -> dict[str, DataFrame]:
-    """Several registers, each a folder of workbooks, keyed like ``folders``."""
-    return {name: read_workbooks(spark, folder, schemas[name]) for name, folder in folders.items()}
