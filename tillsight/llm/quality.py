@@ -130,7 +130,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, most_labels: int = 200_
         yield pd.DataFrame({"sums": [total.ravel()]})
 
     # The drawn labels are few by ``most_labels``, so they go to every task and texts stay where they are.
-    known = (documents.join(F.broadcast(drawn), F.col("doc_id") == F.col("__id"))
+    known = (documents.select("doc_id", "text").join(F.broadcast(drawn), F.col("doc_id") == F.col("__id"))
              .select("text", "good", (F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(5)) == 0).alias("calibrates"))
              .mapInPandas(statistics, "calibrates boolean, good double, statistics array<double>")
              .repartition(FIT_PARTITIONS).persist())
