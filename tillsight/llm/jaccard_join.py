@@ -21,13 +21,14 @@ from tillsight.llm.components import connected
 from tillsight.llm.shingles import set_id, shingle_sets
 from tillsight.llm.tables import written
 
-COUNTED_AT_ONCE = 4_000_000   # shingles whose frequency a task counts together
-FREQUENT = 4                  # occurrences among these that make a shingle frequent
+COUNTED_AT_ONCE = 2_000_000   # shingles whose frequency a task counts together
+FREQUENT = 3                  # occurrences among these that make a shingle frequent
 RANKED_SHINGLES = 200_000     # frequent shingles that the global order knows
 SHARED = range(8, 17)         # how many shared shingles a prefix may ask for; small sets ask for fewer
 LARGE_GROUP = 16              # sets with a common prefix shingle that are first compared with one of them
 GROUP_ROWS = 5_000            # rows of a frequent shingle that are searched together
-LARGE_BATCH = 1_000_000
+LARGE_BATCH = 200_000         # rows that a task hands over at once
+KNOWN_SETS = 500_000          # sets that a task remembers, so as not to repeat copies
 UNSPLIT = -1
 MARKS = 1 << 27
 
@@ -42,7 +43,7 @@ class ShingleOrder:
     @cached_property
     def marks(self) -> np.ndarray:
         """True at the low bits of each frequent shingle, which rules out most others at once."""
-        marks = np.zeros(1 << 24, bool)
+        marks = np.zeros(1 << 23, bool)
         marks[self.shingles & (len(marks) - 1)] = True
         return marks
 
@@ -131,7 +132,7 @@ def _prefixes(df: DataFrame, words: int, percent: int, order: ShingleOrder) -> D
                 name = set_id(shingles)
                 if name is None or name in done:
                     continue
-                if len(done) >= LARGE_BATCH:
+                if len(done) >= KNOWN_SETS:
                     done.clear()
                 done.add(name)
                 chosen, frequency, shared, rare = prefix(shingles, shipped.value, percent)

@@ -24,6 +24,7 @@ KERNEL_WIDTH = 1.0
 RIDGE = 0.3
 FIT_PARTITIONS = 16
 SCORE_BINS = 1_000
+ROWS_AT_ONCE = 1_000
 
 UPPER, LOWER, DIGITS = slice(65, 91), slice(97, 123), slice(48, 58)
 SENTENCE_MARKS = [*b".,;:?'\"()-"]
@@ -92,9 +93,9 @@ class QualityModel:
 
     def score(self, texts: pd.Series) -> np.ndarray:
         """Probability that a text is good; a thousandth of it keeps the order of texts on the same step."""
-        if not len(texts):
-            return np.zeros(0)
-        raw = self.raw(np.stack([text_statistics(t) for t in texts]))
+        parts = [self.raw(np.stack([text_statistics(t) for t in texts.iloc[start:start + ROWS_AT_ONCE]]))
+                 for start in range(0, len(texts), ROWS_AT_ONCE)]
+        raw = np.concatenate([np.zeros(0), *parts])
         return 0.999 * np.interp(raw, self.step_scores, self.step_shares) + 0.001 * np.clip((raw + 1) / 3, 0, 1)
 
 
@@ -124,9 +125,10 @@ def fit_quality(documents: DataFrame, labels: DataFrame, most_labels: int = 200_
         size = 1 + STATISTICS + FEATURES
         total = np.zeros((size, size + 1))
         for batch in batches:
-            if len(batch):
-                x = fourier_features(np.stack(batch["statistics"]))
-                total += x.T @ np.hstack([x, batch["good"].to_numpy()[:, None]])
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                some = batch.iloc[start:start + ROWS_AT_ONCE]
+                x = fourier_features(np.stack(some["statistics"]))
+                total += x.T @ np.hstack([x, some["good"].to_numpy()[:, None]])
         yield pd.DataFrame({"sums": [total.ravel()]})
 
     # The drawn labels are few by ``most_labels``, so they go to every task and texts stay where they are.

@@ -9,7 +9,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
+TEXTS_AT_ONCE = 512
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse among 64-bit integers
 
 LOWER = np.arange(256, dtype=np.uint8)
@@ -38,7 +39,7 @@ def word_codes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
     A word's code is its polynomial hash, taken from one running sum over all bytes.
     """
-    size = 1 << max(20, len(data).bit_length())
+    size = max(CHUNK_BYTES, 1 << len(data).bit_length())
     running = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(LOWER[data] * powers(BASE, size)[:len(data)], out=running[1:])
     inside = np.zeros(len(data) + 1, bool)
@@ -62,7 +63,11 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     lower case.  A text with fewer words has its whole sequence as one shingle;
     a null text or one without words has none.
     """
-    texts = texts.fill_null("").cast(pa.large_string())
+    for start in range(0, len(texts), TEXTS_AT_ONCE):
+        yield from _shingle_sets(texts.slice(start, TEXTS_AT_ONCE).fill_null("").cast(pa.large_string()), words)
+
+
+def _shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     whole = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     multipliers = powers(BASE, words + 1)[1:]
