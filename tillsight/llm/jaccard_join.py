@@ -237,7 +237,9 @@ def near_duplicate_groups(df: DataFrame, words: int = 5, percent: int = 80) -> D
     # Every partner of a set has at least so many shingles in common with its prefix.
     fewest = F.least("shared", F.lit(SHARED[0]), F.ceil(F.ceil(F.col("size") * percent / 100) * percent / 100))
     able = met.groupBy("set", "size", "shared").agg(F.count("*").alias("live")).where(F.col("live") >= fewest).select("set")
-    shared = written(met.join(able, "set"), "near_duplicates/shared")
+    # Of the shingles before a place in a set, only those that were met can be common to two sets.
+    before = F.row_number().over(Window.partitionBy("set").orderBy("place")) - 1
+    shared = written(met.join(able, "set").withColumn("before", before), "near_duplicates/shared")
 
     # The sets of a large group are first compared with its most typical one, and those of its parts with
     # one another.  This joins near copies, however many, without listing their pairs.
@@ -252,16 +254,18 @@ def near_duplicate_groups(df: DataFrame, words: int = 5, percent: int = 80) -> D
     links = _verified(first, documents, sizes, words, percent, "first")
 
     # Then all sets that are still in different groups meet, if they share enough of their prefixes.  What
-    # lies behind the last shared shingle bounds how much more the two can have in common.
+    # lies before and behind a shared shingle bounds how much the two can have in common.
     labelled = shared.join(connected(links), F.col("set") == F.col("node"), "left").select(
-        "shingle", "place", "set", "size", "shared", F.coalesce("root", "set").alias("root"))
+        "shingle", "place", "before", "set", "size", "shared", F.coalesce("root", "set").alias("root"))
     others = labelled.select("shingle", F.col("root").alias("other_root")).distinct()
     left = (labelled.join(others, "shingle").where("root < other_root")
             .select("shingle", "other_root", F.col("set").alias("s"), F.col("size").alias("m"), F.col("shared").alias("k"),
-                    F.col("place").alias("at")))
+                    F.col("place").alias("at"), F.col("before").alias("ahead")))
     right = labelled.withColumnRenamed("root", "other_root")
     behind = F.least(F.col("m") - F.max("at"), F.col("size") - F.max("place")) - 1
+    most = F.least("ahead", "before") + F.least(F.col("m") - F.col("at"), F.col("size") - F.col("place"))
     second = (left.join(right, ["shingle", "other_root"]).where(_close(F.col("m"), F.col("size"), percent))
+              .where(most * (100 + percent) >= (F.col("m") + F.col("size")) * percent)
               .groupBy("s", "set", "m", "size", "k", "shared").agg(F.count("*").alias("times"), behind.alias("behind"))
               .where("times >= least(k, shared)")
               .where((F.col("times") + F.col("behind")) * (100 + percent) >= (F.col("m") + F.col("size")) * percent)
