@@ -257,8 +257,12 @@ def near_duplicate_groups(df: DataFrame, words: int = 5, percent: int = 80) -> D
     # lies before and behind a shared shingle bounds how much the two can have in common.
     labelled = shared.join(connected(links), F.col("set") == F.col("node"), "left").select(
         "shingle", "place", "before", "set", "size", "shared", F.coalesce("root", "set").alias("root"))
-    others = labelled.select("shingle", F.col("root").alias("other_root")).distinct()
+    others = labelled.groupBy("shingle", F.col("root").alias("other_root")).agg(
+        F.max("before").alias("most_before"), F.max(F.col("size") - F.col("place")).alias("most_behind"),
+        F.min("size").alias("smallest"))
+    reachable = F.least("before", "most_before") + F.least(F.col("size") - F.col("place"), "most_behind")
     left = (labelled.join(others, "shingle").where("root < other_root")
+            .where(reachable * (100 + percent) >= (F.col("size") + F.col("smallest")) * percent)
             .select("shingle", "other_root", F.col("set").alias("s"), F.col("size").alias("m"), F.col("shared").alias("k"),
                     F.col("place").alias("at"), F.col("before").alias("ahead")))
     right = labelled.withColumnRenamed("root", "other_root")
