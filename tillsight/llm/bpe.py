@@ -102,14 +102,22 @@ class WordBpe:
         self.words = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
         self.known: dict[str, tuple[int, ...]] = {}
         self.older: dict[str, tuple[int, ...]] = {}
+        self.merged: dict[str, list[int]] = {}  # words without the marks around them
 
     def _chunk(self, chunk: str) -> tuple[int, ...]:
         tokens = self.older.get(chunk)
         if tokens is None:
             found: list[int] = []
             for word in self.words.findall(chunk):
-                data = word.encode()
-                found += merge_parts([*map(self.inner.__getitem__, data[:-1]), self.last[data[-1]]], self.merges)
+                merged = self.merged.get(word)
+                if merged is None:
+                    data = word.encode()
+                    merged = merge_parts([*map(self.inner.__getitem__, data[:-1]), self.last[data[-1]]], self.merges)
+                    if len(self.merged) >= CACHED_CHUNKS:
+                        self.merged.clear()
+                    if len(word) < LONG_WORD:
+                        self.merged[word] = merged
+                found += merged
             tokens = tuple(found)
         if len(self.known) >= CACHED_CHUNKS:
             self.known, self.older = {}, self.known
