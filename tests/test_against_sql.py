@@ -6,7 +6,7 @@ import pytest
 
 from tests.conftest import duck
 from tests.helpers import same_rows
-from tillsight.plans import (cohorts, customers, discounts, marketing, profiling, quality, segments, stats,
+from tillsight.plans import (baskets, cohorts, customers, discounts, marketing, profiling, quality, segments, stats,
                              tables, trends)
 
 CASES = [
@@ -37,7 +37,7 @@ CASES = [
     (stats, "describe_invoice"), (stats, "invoice_distribution"), (stats, "describe_sales"),
     (segments, "rfm_segments"), (segments, "rfm_segment_profile"),
     (tables, "ingest_online_sales"), (tables, "ingest_marketing_spend"), (tables, "ingest_customer_data"),
-    (tables, "enrich_sales"),
+    (tables, "enrich_sales"), (baskets, "products_bought_together"),
 ]
 
 

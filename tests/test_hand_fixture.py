@@ -11,7 +11,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tillsight.operators import cohorts, customers, discounts, marketing, pricing, trends
+from tillsight.operators import baskets, cohorts, customers, discounts, marketing, pricing, trends
 from tillsight.operators.stats import mann_whitney
 from tillsight.sources.ingest import valid_sales, valid_spend
 from tillsight.sources.tables import COUPONS_SCHEMA, CUSTOMERS_SCHEMA, SALES_SCHEMA, SPEND_SCHEMA, TAX_SCHEMA
@@ -110,6 +110,13 @@ def test_weekday_counts_distinct_orders(shop):
     assert (round(tuesday.Invoice, 2), tuesday.Transactions, tuesday.day_order) == (205.2, 2, 2)
 
 
+def test_products_bought_together_count_baskets(spark):
+    twice = spark.createDataFrame(SALES + [SALES[0]], SALES_SCHEMA)
+    got = rows(baskets.products_bought_together(twice), "product_a", "product_b", "together", "baskets_a", "baskets_b", "lift")
+    assert got == [("A-1", "O-1", 1, 2, 5, 0.7), ("O-1", "T-1", 1, 5, 1, 1.4)]
+    assert baskets.products_bought_together(twice.limit(0)).count() == 0
+
+
 def test_monthly_mann_whitney_with_tiny_samples(shop):
     """January has no ties (exact p); February ties two 28.00 lines (normal approximation)."""
     lines = shop["lines"].withColumn("discounted", F.col("Discount_pct_active") > 0)

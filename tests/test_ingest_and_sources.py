@@ -76,6 +76,7 @@ def test_enrich_job_writes_a_new_version_each_run(spark, small_dir):
     second = tables.enrich_sales(spark, small_dir)
     assert first.count() == second.count()
     assert first.inputFiles()[0] != second.inputFiles()[0]
+    assert sorted(tables.current_priced_lines(spark).inputFiles()) == sorted(second.inputFiles())
 
 
 def test_csv_round_trip_keeps_text(spark):

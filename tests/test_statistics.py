@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillsight.operators import stats
 from tillsight.operators.ranks import describe, exact_quantiles, value_ranks
+from tillsight.operators.segments import kmeans_segments
 
 
 def frame(spark, groups):
@@ -139,6 +140,25 @@ def test_counted_input_gives_the_same_tests(spark):
          stats.shapiro_wilk(counted, "Invoice", ["Month", "discounted"], weight="_rows"), ["Month", "discounted"])
 
 
+def test_kmeans_clusters_are_a_fixed_point(spark):
+    """Every customer is in the cluster with the nearest centre, and each centre is its customers' mean."""
+    draw = np.random.default_rng(4)
+    centres = [(300, 1, 50), (200, 5, 900), (60, 12, 4000), (5, 40, 20000)]
+    points = pd.DataFrame([(i, *np.maximum(1, draw.normal(centres[i % 4], np.array(centres[i % 4]) / 10 + 1)).round()) for i in range(200)],
+                          columns=["CustomerID", "recency_days", "frequency", "monetary"])
+    assigned, profile = kmeans_segments(spark.createDataFrame(points))
+    features = points.set_index("CustomerID")
+    scaled = (features - features.mean()) / features.std()
+    cluster = assigned.toPandas().set_index("CustomerID").cluster.sort_index()
+    means = scaled.groupby(cluster).mean()
+    assert list(means.index) == [1, 2, 3, 4] and features.monetary.groupby(cluster).mean().is_monotonic_increasing
+    away = ((scaled.to_numpy()[:, None, :] - means.to_numpy()[None]) ** 2).sum(axis=2)
+    assert (away.argmin(axis=1) + 1 == cluster.to_numpy()).all()
+    got = profile.toPandas().set_index("cluster").sort_index()
+    assert got.customers.tolist() == cluster.value_counts().sort_index().tolist()
+    assert np.allclose(got[[f"centroid_{c}" for c in features.columns]], means)
+
+
 def test_monthly_discount_test_follows_its_parts(spark, small_dir):
     from tillsight.plans import stats as plans
     anova = {r.Month: r for r in plans.monthly_discount_anova(spark, small_dir).collect()}

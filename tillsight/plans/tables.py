@@ -9,13 +9,16 @@ to or deletes an earlier one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillsight.operators.pricing import price_lines
+from tillsight.operators.pricing import PRICED_COLUMNS, price_flagged_lines
 from tillsight.plans.sql_common import PRICED_CTE, SPEND_CTE, VALID_SALES_CTE, with_lines
-from tillsight.plans.workspace import new_run_folder
+from tillsight.plans.workspace import current_run, new_run_folder, record_complete
 from tillsight.sources import ingest
 from tillsight.sources.tables import read_coupons, read_customers, read_sales, read_spend, read_tax
 
+PRICED_LINES = "priced_lines"
+
 
 def ingest_online_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed sales lines written with their quarantine; returns the typed lines."""
@@ -39,18 +42,29 @@ def ingest_customer_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the sales export, price the valid lines and write the priced lines table.
+    """Check and price the sales export and write the priced lines table, with its quarantine.
+
+    One pass over the export writes both sides.  The run then becomes the
+    current version, which ``current_priced_lines`` reads.
+    """
+    folder = new_run_folder(spark, PRICED_LINES)
+    flagged = ingest.flag_sales(read_sales(spark, data_dir))
+    priced = price_flagged_lines(flagged, read_tax(spark, data_dir), read_coupons(spark, data_dir))
+    ingest.write_flagged(priced.select(*PRICED_COLUMNS, "Transaction_Date_text", "reason", "status"), folder)
+    record_complete(spark, PRICED_LINES, folder)
+    return _valid_lines(spark, folder)
+
+
+def _valid_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(folder).where(F.col("status") == ingest.VALID).select(*PRICED_COLUMNS)
+
+
+def current_priced_lines(spark: SparkSession) -> DataFrame:
+    """The priced lines of the newest complete ``enrich_sales`` run, as input for any operator.
 
-    Two jobs: the ingest pass writes typed lines and quarantine together; the
-    pricing pass reads the typed lines back (a materialised table, so a lost
-    executor never replays the raw parse) and writes the priced lines.
+    A shop that runs many reports prices its lines once this way.
     """
-    run = new_run_folder(spark, "priced_lines")
-    ingest.write_sales(read_sales(spark, data_dir), f"{run}/sales")
-    typed = ingest.read_typed_sales(spark, f"{run}/sales")
-    priced = price_lines(typed, read_tax(spark, data_dir), read_coupons(spark, data_dir))
-    priced.write.mode("errorifexists").parquet(f"{run}/priced_lines")
-    return spark.read.schema(priced.schema).parquet(f"{run}/priced_lines")
+    return _valid_lines(spark, current_run(spark, PRICED_LINES))
 
 
 INGEST_ONLINE_SALES_SQL = f"""WITH {VALID_SALES_CTE}
