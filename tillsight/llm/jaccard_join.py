@@ -254,14 +254,19 @@ def near_duplicate_groups(df: DataFrame, words: int = 5, percent: int = 80) -> D
     links = _verified(first, documents, sizes, words, percent, "first")
 
     # Then all sets that are still in different groups meet, if they share enough of their prefixes.  What
-    # lies before and behind a shared shingle bounds how much the two can have in common.
-    labelled = shared.join(connected(links), F.col("set") == F.col("node"), "left").select(
-        "shingle", "place", "before", "set", "size", "shared", F.coalesce("root", "set").alias("root"))
-    others = labelled.groupBy("shingle", F.col("root").alias("other_root")).agg(
+    # lies before and behind a shared shingle bounds how much the two can have in common.  The smaller of
+    # two groups looks for the larger one, so a large group costs its partners a row each and not its own sets.
+    joined = connected(links)
+    joined = joined.join(joined.groupBy("root").agg(F.count("*").alias("weight")), "root")
+    labelled = shared.join(joined, F.col("set") == F.col("node"), "left").select(
+        "shingle", "place", "before", "set", "size", "shared", F.coalesce("root", "set").alias("root"),
+        F.coalesce("weight", F.lit(1)).alias("weight"))
+    others = labelled.groupBy("shingle", F.col("root").alias("other_root"), F.col("weight").alias("other_weight")).agg(
         F.max("before").alias("most_before"), F.max(F.col("size") - F.col("place")).alias("most_behind"),
         F.min("size").alias("smallest"))
     reachable = F.least("before", "most_before") + F.least(F.col("size") - F.col("place"), "most_behind")
-    left = (labelled.join(others, "shingle").where("root < other_root")
+    left = (labelled.join(others, "shingle")
+            .where("weight < other_weight or (weight = other_weight and root < other_root)")
             .where(reachable * (100 + percent) >= (F.col("size") + F.col("smallest")) * percent)
             .select("shingle", "other_root", F.col("set").alias("s"), F.col("size").alias("m"), F.col("shared").alias("k"),
                     F.col("place").alias("at"), F.col("before").alias("ahead")))
