@@ -162,6 +162,17 @@ def test_repeated_lines_go_but_for_the_first(spark):
         assert all(original[s.start:s.end].lower() in (long, other) and s.kept_in in (3, 9) for s in row.removed)
 
 
+def test_passages_of_short_lines_go_wherever_they_stand(spark):
+    draw = random.Random(8)
+    short = [sentence(draw, 6) for _ in range(40)]
+    texts = ["\n".join(short[:12]), "\n".join([short[20], *short[2:10], "", short[21]]), "\n".join(short[30:33]),
+             "\n".join(short[30:33]), "\n".join([short[25]] * 9)]
+    got = passages.remove_repeated_lines(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"))
+    kept = {r.doc_id: r.text for r in got.collect()}
+    # Three lines have too few words; a line repeated at once stays where it occurs first.
+    assert kept == {0: texts[0], 1: f"{short[20]}\n\n{short[21]}", 2: texts[2], 3: texts[3], 4: short[25]}
+
+
 # ---------------------------------------------------------------- web pages
 
 

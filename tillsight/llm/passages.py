@@ -1,9 +1,9 @@
-"""Removal of lines that already occurred in an earlier document."""
+"""Removal of passages, long lines or runs of short ones, that already occurred in an earlier document."""
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -12,35 +12,56 @@ from pyspark.sql import functions as F
 from tillsight.llm.tables import written
 
 
-def long_lines(text: str, min_words: int) -> Iterator[tuple[int, int, bytes]]:
-    """Start, end and digest of each line with ``min_words`` words, compared in lower case with single spaces."""
-    start = 0
+def passages_of(text: str, min_words: int) -> Iterator[tuple[int, int, bytes]]:
+    """Start, end and digest of the shortest run of lines with ``min_words`` words that begins at each line.
+
+    A long line is such a run by itself, a short one takes lines after it.  Lines
+    are compared in lower case with single spaces; blank ones count for nothing.
+    """
+    lines, start = [], 0
     for line in text.split("\n"):
         words = line.lower().split()
-        if len(words) >= min_words:
-            yield start, start + len(line), hashlib.blake2b(" ".join(words).encode(errors="replace"), digest_size=16).digest()
+        if words:
+            lines.append((start, start + len(line), len(words), " ".join(words)))
         start += len(line) + 1
+    held, last = 0, 0
+    for first, (start, _, words, _) in enumerate(lines):
+        while held < min_words and last < len(lines):
+            held += lines[last][2]
+            last += 1
+        if held < min_words:
+            return
+        run = "\n".join(line[3] for line in lines[first:last])
+        yield start, lines[last - 1][1], hashlib.blake2b(run.encode(errors="replace"), digest_size=16).digest()
+        held -= words
 
 
-def without_spans(text: str, starts: set[int]) -> str:
-    """``text`` without the lines that begin at ``starts``."""
-    kept, at = [], 0
+def without_spans(text: str, spans: Iterable[tuple[int, int]]) -> str:
+    """``text`` without the lines inside ``spans``, which come sorted and may overlap."""
+    kept, at, reach = [], 0, -1
+    spans = iter(spans)
+    span = next(spans, None)
     for line in text.split("\n"):
-        if at not in starts:
+        while span and span[0] <= at:
+            reach, span = max(reach, span[1]), next(spans, None)
+        if at >= reach:
             kept.append(line)
         at += len(line) + 1
     return "\n".join(kept)
 
 
 def remove_repeated_lines(df: DataFrame, min_words: int = 20) -> DataFrame:
-    """Take from every text the lines of ``min_words`` or more words that an earlier document or line has.
-
-    Lines are compared in lower case and with single spaces.  The occurrence
-    that stays is the one of the smallest ``doc_id`` (null last), and in it the
-    first.  ``text`` becomes the lines that remain; ``removed`` lists what went
-    as ``start`` and ``end`` in code points of the original text (``end``
-    excluded), rising, and as ``kept_in`` the ``doc_id`` that keeps the line.
-    Texts without such lines keep every character; null texts stay null.  Rows
+    """Take from every text the passages of ``min_words`` or more words that occurred before.
+
+    A passage is a long line or a run of shorter ones (see ``passages_of``),
+    compared in lower case and with single spaces.  The occurrence that stays is
+    the one of the smallest ``doc_id`` (null last), and in it the first; every
+    line that goes is still found at an earlier place.  ``text`` becomes the
+    lines that remain; ``removed`` lists what went as ``start`` and ``end`` in
+    code points of the original text (``end`` excluded), rising, and as
+    ``kept_in`` the ``doc_id`` where the passage occurs first.  Runs of short
+    lines can overlap.
+    Texts without such passages keep every character; null texts stay null.  Rows
     equal in ``doc_id`` and text count as one document and stay repeated.  Other
     columns pass through; one named ``removed`` is replaced.
     """
@@ -48,7 +69,7 @@ def remove_repeated_lines(df: DataFrame, min_words: int = 20) -> DataFrame:
         for batch in batches:
             yield pd.DataFrame(
                 [(doc, text_hash, *line) for doc, text_hash, text in zip(*(batch[c].array for c in batch))
-                 for line in long_lines(text, min_words)],
+                 for line in passages_of(text, min_words)],
                 columns=["doc_id", "text_hash", "start", "end", "digest"]).astype({"doc_id": "Int64"})
 
     columns = [c for c in df.columns if c != "removed"]
@@ -69,13 +90,14 @@ def remove_repeated_lines(df: DataFrame, min_words: int = 20) -> DataFrame:
             .groupBy("__id", "__hash").agg(F.array_sort(F.collect_set("span")).alias("removed")))
 
     @F.pandas_udf("string")
-    def keep(texts: pd.Series, starts: pd.Series) -> pd.Series:
-        return pd.Series([None if s is None else without_spans(t, set(s)) for t, s in zip(texts, starts)], dtype=object)
+    def keep(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+        return pd.Series([None if s is None else without_spans(t, zip(s, e)) for t, s, e in zip(texts, starts, ends)],
+                         dtype=object)
 
     joined = keyed.join(gone, F.col("doc_id").cast("long").eqNullSafe(F.col("__id"))
                         & (F.col("__text_hash") == F.col("__hash")), "left")
     touched = F.col("removed").isNotNull()
-    rest = F.coalesce(keep(F.when(touched, F.col("text")), F.col("removed.start")), F.col("text"))
+    rest = F.coalesce(keep(F.when(touched, F.col("text")), F.col("removed.start"), F.col("removed.end")), F.col("text"))
     none = F.array().cast(gone.schema["removed"].dataType)
     return (joined.withColumn("text", rest).withColumn("removed", F.coalesce("removed", none))
             .select(*columns, "removed"))
