@@ -190,6 +190,22 @@ def test_main_text(html, text):
     assert html_text.main_text(html) == text
 
 
+@pytest.mark.parametrize("wrapper", [
+    'div class="layout has-sidebar"', 'div class="no-sidebar"', 'div class="elementor-widget-container"', 'div class="sidebar"',
+    'form id="search"'])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_wrapper_named_like_a_side_part_keeps_its_text(wrapper, tag):
+    html = (f"<body><{wrapper}><{tag}><p>First, a sentence.</p><p>Second, another one.</p></{tag}>"
+            f"<div class='site_footer'>About us.</div></{wrapper.split()[0]}></body>")
+    assert html_text.main_text(html) == "First, a sentence.\nSecond, another one."
+
+
+def test_teasers_and_long_footers_stay_apart():
+    html = ("<main><p>The text, in full, is here for all to read.</p><div class=related-posts><article>Other.</article></div>"
+            "</main><footer>" + "Small print, and more of it. " * 9 + "</footer>")
+    assert html_text.main_text(html) == "The text, in full, is here for all to read."
+
+
 def test_main_text_keeps_rows(spark):
     df = spark.createDataFrame([(1, "<p>a</p>", "clash"), (2, None, None)], "page_id long, html string, text string")
     assert [r.text for r in html_text.with_main_text(df).orderBy("page_id").collect()] == ["a", ""]

@@ -28,12 +28,23 @@ RAW = frozenset("script style textarea title noscript template iframe noembed no
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt
     ruby s samp small span strike strong sub sup time tt u var wbr""".split())
 ARTICLE = frozenset(["article", "main"])
-#: Elements and words of class, id or role that mark what isn't part of an article.
-APART = frozenset("nav aside footer form menu button select dialog svg canvas object audio video head".split())
-APART_WORDS = frozenset("""ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment
+#: Elements without readable text.
+SILENT = frozenset("button select svg canvas object audio video".split())
+#: Elements that mark what isn't part of an article; some pages are held by one form, or by a head left open.
+APART = frozenset("nav aside footer menu dialog form head".split())
+WRAPPING = frozenset(["form", "head"])
+#: Whole class names, ids and roles that do so, with "-" for "_".
+APART_NAMES = frozenset("""ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment
     comments consent cookie cookies disqus footer header menu modal nav navbar navigation newsletter notice notices
     overlay popup promo promotion related replies reply search share sharing sidebar signup social sponsor sponsored
-    subscribe toolbar widget contentinfo complementary""".split())
+    subscribe toolbar widget contentinfo complementary
+    ad-banner ad-box ad-container ad-slot ad-unit ad-wrapper adsbygoogle comment-body comment-form comment-list
+    comment-respond comments-area comments-section cookie-banner cookie-bar cookie-consent cookie-notice cookie-popup
+    disqus-thread footer-links footer-menu left-sidebar main-menu main-nav main-navigation nav-bar nav-links nav-menu
+    navigation-menu newsletter-form newsletter-signup page-footer post-comments post-navigation primary-menu promo-box
+    related-articles related-content related-links related-posts related-stories right-sidebar search-box search-form
+    share-bar share-buttons share-links sidebar-left sidebar-right site-footer site-header site-nav site-navigation
+    social-icons social-links social-media social-share subscribe-form top-bar top-menu top-nav widget-area""".split())
 #: A start tag that ends an open element of the same group, as their end tags may be left out.
 ENDS_SAME = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 MARKS = re.compile(r"[.,;:!?…。，、！？؟।]")
@@ -49,11 +60,30 @@ class Block:
     linked: int
 
 
-class PageReader:
-    """Cuts one page into blocks, leaving out those that markup sets apart."""
+@dataclass(slots=True)
+class Element:
+    """An open or closed element; what is said of text, links and setting apart includes what holds it."""
+
+    tag: str
+    number: int
+    marked: bool  # as apart, by its own tag or names
+    by_tag: bool
+    silent: bool
+    apart: bool
+    linked: bool
+    held: int  # characters of text outside links: those before it while it is open, then those in it
+    last: int = 0  # number of the last element in it
 
-    def __init__(self) -> None:
-        self.open: list[tuple[str, bool]] = []  # tag, and whether it or what holds it is set apart
+
+class PageReader:
+    """Cuts one page into blocks, leaving out those that markup sets apart, save elements numbered in ``kept``."""
+
+    def __init__(self, kept: frozenset[int] = frozenset()) -> None:
+        self.kept = kept
+        self.open: list[Element] = []
+        self.weighed: list[Element] = []  # marked elements and articles
+        self.count = 0
+        self.unlinked = 0
         self.blocks: list[Block] = []
         self.parts: list[str] = []
         self.linked = 0
@@ -62,27 +92,38 @@ class PageReader:
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text:
-                self.blocks.append(Block(tuple(t for t, _ in self.open if t not in INLINE), text, self.linked))
+                self.blocks.append(Block(tuple(e.tag for e in self.open if e.tag not in INLINE), text, self.linked))
             self.parts, self.linked = [], 0
 
     def add(self, raw: str) -> None:
-        if raw and not (self.open and self.open[-1][1]):
+        inner = self.open[-1] if self.open else None
+        if not raw or inner and inner.silent:
+            return
+        linked = inner is not None and inner.linked
+        if not linked:
+            self.unlinked += len(raw.strip())
+        if not (inner and inner.apart):
             text = unescape(raw) if "&" in raw else raw
             self.parts.append(text)
-            if any(tag == "a" for tag, _ in self.open):
+            if linked:
                 self.linked += len(text)
 
     def close(self, tags: str) -> None:
         """Close the innermost of ``tags`` and all that is open in it."""
         for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] in tags.split():
-                del self.open[at:]
+            if self.open[at].tag in tags.split():
+                self.close_from(at)
                 return
 
+    def close_from(self, at: int) -> None:
+        for element in self.open[at:]:
+            element.held, element.last = self.unlinked - element.held, self.count
+        del self.open[at:]
+
     def start(self, tag: str, more: str) -> None:
         if tag not in INLINE:
             self.flush()
-            names = [name for name, _ in self.open]
+            names = [e.tag for e in self.open]
             if "p" in names:
                 self.close("p")
             elif tag in ENDS_SAME and not (tag == "li" and names and names[-1] in ("ul", "ol")):
@@ -91,15 +132,24 @@ class PageReader:
             self.parts.append(" ")
         if tag in VOID or more.endswith("/"):
             return
-        apart = bool(self.open and self.open[-1][1]) or tag in APART
-        if not apart and tag == "header":
-            apart = not any(name in ARTICLE for name, _ in self.open)
-        if not apart and tag not in ("html", "body", "main", "article") and "=" in more:
-            words = {w for m in NAMES.finditer(more) for w in re.split(r"[^a-z]+", "".join(filter(None, m.groups())).lower())}
-            apart = not words.isdisjoint(APART_WORDS)
-        if apart and not (self.open and self.open[-1][1]) and tag in INLINE:
-            self.parts.append(" ")
-        self.open.append((tag, apart))
+        by_tag = tag in APART or tag == "header" and not any(e.tag in ARTICLE for e in self.open)
+        marked = by_tag
+        if not marked and tag not in ("html", "body", "main") and "=" in more:
+            marked = any(not APART_NAMES.isdisjoint("".join(filter(None, m.groups())).lower().replace("_", "-").split())
+                         for m in NAMES.finditer(more))
+        self.count += 1
+        holder = self.open[-1] if self.open else None
+        silent = tag in SILENT or holder is not None and holder.silent
+        apart = holder is not None and holder.apart
+        if not apart and (silent or marked and self.count not in self.kept):
+            apart = True
+            if tag in INLINE:
+                self.parts.append(" ")
+        element = Element(tag, self.count, marked, by_tag and tag not in WRAPPING, silent, apart,
+                          tag == "a" or holder is not None and holder.linked, self.unlinked)
+        self.open.append(element)
+        if marked or tag in ARTICLE:
+            self.weighed.append(element)
 
     def read(self, html: str) -> list[Block]:
         at, end = 0, len(html)
@@ -122,8 +172,36 @@ class PageReader:
                 self.start(tag, token["more"])
         self.add(html[at:])
         self.flush()
+        self.close_from(0)
         return self.blocks
 
+    def wrappers(self) -> frozenset[int]:
+        """Elements marked as apart that hold the page's article, or most of its text outside links.
+
+        The page's article is its longest, unless a main element has over twice
+        its text: then it is a teaser.  Menus, asides and footers said to be so by
+        their tag must hold both, as a short article can stand over a long footer.
+        """
+        longest = {tag: max((e for e in self.weighed if e.tag == tag and not e.marked), key=lambda e: e.held, default=None)
+                   for tag in ARTICLE}
+        least = longest["main"].held / 2 if longest["main"] else 0
+        articles = [e.number for e in longest.values() if e and e.held >= least]
+        kept = set()
+        for element in self.weighed:
+            if element.marked:
+                signs = (any(element.number < n <= element.last for n in articles), 2 * element.held > self.unlinked)
+                if all(signs) if element.by_tag else any(signs):
+                    kept.add(element.number)
+        return frozenset(kept)
+
+
+def read_blocks(html: str) -> list[Block]:
+    """The blocks of a page that markup does not set apart."""
+    reader = PageReader()
+    blocks = reader.read(html)
+    kept = reader.wrappers()
+    return PageReader(kept).read(html) if kept else blocks
+
 
 def container(path: tuple[str, ...]) -> tuple[str, ...]:
     """What a path's score is smoothed over: the article that holds it, else its parent."""
@@ -135,7 +213,7 @@ def container(path: tuple[str, ...]) -> tuple[str, ...]:
 
 def main_text(html: str | None) -> str:
     """The blocks of the article in page order, one a line; empty for a null, empty or textless page."""
-    blocks = PageReader().read(html) if html else []
+    blocks = read_blocks(html) if html else []
     if not blocks:
         return ""
     paths: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])
