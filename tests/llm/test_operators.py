@@ -206,6 +206,21 @@ def test_teasers_and_long_footers_stay_apart():
     assert html_text.main_text(html) == "The text, in full, is here for all to read."
 
 
+LONG = "A long sentence, with marks in it, for all to read. " * 8
+
+
+@pytest.mark.parametrize("page", [
+    "<body><div><a>Menu</a></div><div>{0}{1}{2}</div></body>",
+    "<body><div><a>Menu</a></div><div>{0}<div>{1}</div>{2}</div></body>",
+    "<body><div><a>Menu</a></div><div>{0}<div><div>{1}</div></div><div>{2}</div></div></body>"])
+def test_lists_tables_and_short_sections_are_kept(page):
+    short = ("<ul>" + "<li>A list item of some few words</li>" * 5 + "</ul><table><tr><td>Cell<td>7</table>"
+             "<div><h2>Note</h2><p>Short.</p></div>")
+    html = page.format("<h1>Title</h1>", f"<p>{LONG}</p>" * 4, short)
+    assert html_text.main_text(html).split("\n") == [
+        "Title", *[LONG.strip()] * 4, *["A list item of some few words"] * 5, "Cell", "7", "Note", "Short."]
+
+
 def test_main_text_keeps_rows(spark):
     df = spark.createDataFrame([(1, "<p>a</p>", "clash"), (2, None, None)], "page_id long, html string, text string")
     assert [r.text for r in html_text.with_main_text(df).orderBy("page_id").collect()] == ["a", ""]

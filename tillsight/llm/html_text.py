@@ -4,7 +4,8 @@ A page is cut into blocks of text, each with the path of tags from the root to
 it.  Blocks in menus, forms, adverts, comments and the like are left out by
 their markup.  For each path the text length and punctuation of its blocks are
 summed; both are smoothed over the paths of one container and fused into a
-score, and blocks of containers with a low score are left out.
+score.  The scores only tell which elements hold the main text; all blocks in
+those are kept, short ones too.
 """
 
 from __future__ import annotations
@@ -48,6 +49,7 @@ APART_NAMES = frozenset("""ad ads advert adverts advertisement advertising alert
 #: A start tag that ends an open element of the same group, as their end tags may be left out.
 ENDS_SAME = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 MARKS = re.compile(r"[.,;:!?…。，、！？؟।]")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LEAST_SHARE = 0.1  # of the best container's score
 
 
@@ -56,6 +58,7 @@ class Block:
     """A run of text between block-level tags."""
 
     path: tuple[str, ...]
+    within: tuple[int, ...]  # numbers of the elements of the path
     text: str
     linked: int
 
@@ -92,7 +95,8 @@ class PageReader:
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text:
-                self.blocks.append(Block(tuple(e.tag for e in self.open if e.tag not in INLINE), text, self.linked))
+                outer = [e for e in self.open if e.tag not in INLINE]
+                self.blocks.append(Block(tuple(e.tag for e in outer), tuple(e.number for e in outer), text, self.linked))
             self.parts, self.linked = [], 0
 
     def add(self, raw: str) -> None:
@@ -211,6 +215,32 @@ def container(path: tuple[str, ...]) -> tuple[str, ...]:
     return path[:-1]
 
 
+def grown(blocks: list[Block], holder: tuple[int, ...], strays: set[int]) -> tuple[int, ...]:
+    """The outermost element around ``holder`` whose other text belongs to the text in it.
+
+    It does if it has a heading and more text outside links than in them.
+    ``strays`` are blocks that belong to other texts.
+    """
+    inside = [i for i, b in enumerate(blocks) if b.within[:len(holder)] == holder]
+    start, end = inside[0], inside[-1] + 1
+    best, headed, linked, unlinked = holder, False, 0, 0
+    for depth in range(len(holder) - 1, -1, -1):
+        low, high = start, end
+        while low and blocks[low - 1].within[:depth] == holder[:depth]:
+            low -= 1
+        while high < len(blocks) and blocks[high].within[:depth] == holder[:depth]:
+            high += 1
+        for i in (*range(low, start), *range(end, high)):
+            if i not in strays:
+                headed = headed or not HEADINGS.isdisjoint(blocks[i].path)
+                linked += blocks[i].linked
+                unlinked += len(blocks[i].text) - blocks[i].linked
+        if headed and unlinked > linked:
+            best, headed, linked, unlinked = holder[:depth], False, 0, 0
+        start, end = low, high
+    return best
+
+
 def main_text(html: str | None) -> str:
     """The blocks of the article in page order, one a line; empty for a null, empty or textless page."""
     blocks = read_blocks(html) if html else []
@@ -229,7 +259,15 @@ def main_text(html: str | None) -> str:
     # A marked article outweighs text around it, whatever the lengths.
     score = {c: text / n * (1 + marks / n) for c, (text, marks, n) in smooth.items() if not articles or c in articles}
     least = LEAST_SHARE * max(score.values())
-    return "\n".join(b.text for b in blocks if score.get(container(b.path), -1) >= least)
+    scores = [score.get(container(b.path), -1) for b in blocks]
+    holders = [b.within[:len(container(b.path))] for b in blocks]
+    at = max(range(len(blocks)), key=lambda i: (scores[i], len(blocks[i].text) - blocks[i].linked))
+    strays = {i for i, b in enumerate(blocks) if scores[i] < least and not ARTICLE.isdisjoint(b.path)}
+    main = holders[at] if not ARTICLE.isdisjoint(blocks[at].path) else grown(blocks, holders[at], strays)
+    # Another element with a good score is kept whole too, unless it holds the main one and so perhaps all of the page.
+    whole = {h[-1] for h, s in zip(holders, scores) if s >= least and h != main[:len(h)]} | {*main[-1:]}
+    return "\n".join(b.text for i, b in enumerate(blocks) if scores[i] >= least or i not in strays and (
+        not main or not whole.isdisjoint(b.within)))
 
 
 def with_main_text(df: DataFrame, html: str = "html", name: str = "text") -> DataFrame:
