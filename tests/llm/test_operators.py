@@ -221,6 +221,18 @@ def test_lists_tables_and_short_sections_are_kept(page):
         "Title", *[LONG.strip()] * 4, *["A list item of some few words"] * 5, "Cell", "7", "Note", "Short."]
 
 
+@pytest.mark.parametrize("story", ["<div>{}</div>", "<div><div>{}</div></div>", "{}"])
+def test_main_text_outside_small_articles(story):
+    cards = "".join(f"<article><h3>Card {i}</h3><p>Read on.</p></article>" for i in range(3))
+    html = "<body>" + story.format(f"<h1>Title</h1><p>{LONG}</p><p>{LONG}</p><ul><li>Item</ul>") + f"<div>{cards}</div></body>"
+    assert html_text.main_text(html).split("\n") == ["Title", LONG.strip(), LONG.strip(), "Item"]
+
+
+def test_every_article_of_a_list_of_articles_is_kept():
+    html = "<body><div><a>Menu</a></div>" + f"<div><article><p>{LONG}</p><p>End.</p></article></div>" * 4 + "</body>"
+    assert html_text.main_text(html).split("\n") == [LONG.strip(), "End."] * 4
+
+
 def test_main_text_keeps_rows(spark):
     df = spark.createDataFrame([(1, "<p>a</p>", "clash"), (2, None, None)], "page_id long, html string, text string")
     assert [r.text for r in html_text.with_main_text(df).orderBy("page_id").collect()] == ["a", ""]

@@ -51,6 +51,7 @@ ENDS_SAME = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "
 MARKS = re.compile(r"[.,;:!?…。，、！？؟।]")
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LEAST_SHARE = 0.1  # of the best container's score
+TEASER_SHARE = 0.25  # of the text outside links; an article with a low score and less than this is a teaser
 
 
 @dataclass
@@ -62,6 +63,10 @@ class Block:
     text: str
     linked: int
 
+    @property
+    def unlinked(self) -> int:
+        return max(len(self.text) - self.linked, 0)
+
 
 @dataclass(slots=True)
 class Element:
@@ -234,7 +239,7 @@ def grown(blocks: list[Block], holder: tuple[int, ...], strays: set[int]) -> tup
             if i not in strays:
                 headed = headed or not HEADINGS.isdisjoint(blocks[i].path)
                 linked += blocks[i].linked
-                unlinked += len(blocks[i].text) - blocks[i].linked
+                unlinked += blocks[i].unlinked
         if headed and unlinked > linked:
             best, headed, linked, unlinked = holder[:depth], False, 0, 0
         start, end = low, high
@@ -249,24 +254,30 @@ def main_text(html: str | None) -> str:
     paths: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])
     for block in blocks:
         sums = paths[block.path]
-        sums[0] += max(len(block.text) - block.linked, 0)
+        sums[0] += block.unlinked
         sums[1] += len(MARKS.findall(block.text))
         sums[2] += 1
     smooth: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])
     for path, sums in paths.items():
         smooth[container(path)] = [a + b for a, b in zip(smooth[container(path)], sums)]
-    articles = [c for c in smooth if c and c[-1] in ARTICLE]
-    # A marked article outweighs text around it, whatever the lengths.
-    score = {c: text / n * (1 + marks / n) for c, (text, marks, n) in smooth.items() if not articles or c in articles}
+    holders = [b.within[:len(container(b.path))] for b in blocks]
+    held: dict[tuple[int, ...], int] = defaultdict(int)
+    for block, holder in zip(blocks, holders):
+        if not ARTICLE.isdisjoint(block.path):
+            held[holder] += block.unlinked
+    total = sum(b.unlinked for b in blocks)
+    # A marked article with most of the text outweighs what is around it; smaller ones compete with all else.
+    marked = bool(held) and 2 * max(held.values()) >= total
+    score = {c: text / n * (1 + marks / n) for c, (text, marks, n) in smooth.items() if not marked or c and c[-1] in ARTICLE}
     least = LEAST_SHARE * max(score.values())
     scores = [score.get(container(b.path), -1) for b in blocks]
-    holders = [b.within[:len(container(b.path))] for b in blocks]
-    at = max(range(len(blocks)), key=lambda i: (scores[i], len(blocks[i].text) - blocks[i].linked))
-    strays = {i for i, b in enumerate(blocks) if scores[i] < least and not ARTICLE.isdisjoint(b.path)}
+    good = [s >= least or h in held and held[h] >= TEASER_SHARE * total for h, s in zip(holders, scores)]
+    at = max(range(len(blocks)), key=lambda i: (scores[i], blocks[i].unlinked))
+    strays = {i for i, b in enumerate(blocks) if not good[i] and not ARTICLE.isdisjoint(b.path)}
     main = holders[at] if not ARTICLE.isdisjoint(blocks[at].path) else grown(blocks, holders[at], strays)
     # Another element with a good score is kept whole too, unless it holds the main one and so perhaps all of the page.
-    whole = {h[-1] for h, s in zip(holders, scores) if s >= least and h != main[:len(h)]} | {*main[-1:]}
-    return "\n".join(b.text for i, b in enumerate(blocks) if scores[i] >= least or i not in strays and (
+    whole = {h[-1] for h, g in zip(holders, good) if g and h != main[:len(h)]} | {*main[-1:]}
+    return "\n".join(b.text for i, b in enumerate(blocks) if good[i] or i not in strays and (
         not main or not whole.isdisjoint(b.within)))
 
 
