@@ -18,10 +18,28 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates; rows without an id stay."""
-    groups = jaccard_join.near_duplicate_groups(docs, words=5, percent=80)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near duplicates, that with the smallest id; texts without words stay.
+
+    Rows are told apart by a hash of id and text, so ids may repeat or be null.
+    Of rows equal in both, the one that is least in its other columns is kept.
+    """
+    key = F.xxhash64("doc_id", "text")
+    groups = jaccard_join.near_duplicate_groups(docs.select(key.alias("doc_id"), "text"), words=5, percent=80)
+    members = (groups.where("n_shingles > 0").groupBy(F.col("doc_id").alias("__key"), "component_id")
+               .agg(F.count("*").alias("rows")))
+    ids = docs.select(key.alias("__key"), "doc_id").distinct()
+    # Only groups of several rows need a decision.
+    shared = members.join(members.groupBy("component_id").agg(F.sum("rows").alias("all")).where("all > 1"), "component_id")
+    shared = written(shared.join(ids, "__key"), "near_duplicates/shared_groups")
+    first = shared.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "__key")).alias("first"))
+    kept = shared.join(first, "component_id").where("__key = first.__key")
+    repeated = written(kept.where("rows > 1").select("__key"), "near_duplicates/repeated_rows")
+    once = kept.where("rows = 1").select("__key")
+    others = written(shared.select("__key").join(once, "__key", "left_anti"), "near_duplicates/other_rows")
+    keyed = docs.withColumn("__key", key)
+    one_each = (keyed.join(repeated, "__key", "left_semi").groupBy("__key")
+                .agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*"))
+    return keyed.join(others, "__key", "left_anti").select(*docs.columns).unionByName(one_each)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -25,3 +25,17 @@ def test_pipeline_keeps_one_clean_copy_and_packs_it(spark):
     assert set(got) - {200} == {*range(60), 62, 63}
     assert passage in got[62].text and passage not in got[63].text and got[63].n_chars == len(got[63].text)
     assert all(r.length <= r.padded_length for r in got.values())
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    draw = random.Random(17)
+    a, b, c, d, e = (sentence(draw, 80) for _ in range(5))
+    rows = [(1, a, "x"), (2, a + " end", "x"), (2, b, "x"),  # one id for a copy and for a text of its own
+            (3, c, "y"), (3, c, "x"), (3, c, "x"), (None, d, "x"), (None, d, "x"), (None, d + " end", "x"),
+            (None, e, "x"), (9, e, "x"), (None, None, "x"), (None, None, "x"), (4, "", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = [tuple(r) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    without_id = [r for r in got if r[0] is None and r[1]]
+    assert len(without_id) == 1 and without_id[0][1] in (d, d + " end")
+    rest = [(1, a, "x"), (2, b, "x"), (3, c, "x"), (9, e, "x"), (None, None, "x"), (None, None, "x"), (4, "", "x")]
+    assert sorted(map(str, got)) == sorted(map(str, [*rest, *without_id]))
