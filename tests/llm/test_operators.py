@@ -144,7 +144,7 @@ def test_quality_holds_out(spark):
     assert quality.with_quality(df, none).where("quality_score < 0.99").count() == 0
 
 
-# ---------------------------------------------------------------- repeated lines
+# ---------------------------------------------------------------- repeated passages
 
 
 def test_repeated_lines_go_but_for_the_first(spark):
@@ -153,7 +153,7 @@ def test_repeated_lines_go_but_for_the_first(spark):
     texts = {3: f"{long}\nshort\n{own}", 5: f"é\n{long.upper()}\nshort", 9: f"{other}\n{long}\n{other}\n", 11: None, 12: ""}
     rows = [*texts.items(), (5, texts[5]), (None, long)]
     df = spark.createDataFrame(rows, "doc_id long, text string").withColumn("removed", F.lit(1)).withColumn("start", F.lit(2))
-    got = passages.remove_repeated_lines(df).collect()
+    got = passages.remove_repeated_passages(df).collect()
     kept = {r.doc_id: r.text for r in got}
     assert len(got) == len(rows)
     assert kept == {3: texts[3], 5: "é\nshort", 9: f"{other}\n", 11: None, 12: "", None: ""}
@@ -167,12 +167,54 @@ def test_passages_of_short_lines_go_wherever_they_stand(spark):
     short = [sentence(draw, 6) for _ in range(40)]
     texts = ["\n".join(short[:12]), "\n".join([short[20], *short[2:10], "", short[21]]), "\n".join(short[30:33]),
              "\n".join(short[30:33]), "\n".join([short[25]] * 9)]
-    got = passages.remove_repeated_lines(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"))
+    got = passages.remove_repeated_passages(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"))
     kept = {r.doc_id: r.text for r in got.collect()}
     # Three lines have too few words; a line repeated at once stays where it occurs first.
     assert kept == {0: texts[0], 1: f"{short[20]}\n\n{short[21]}", 2: texts[2], 3: texts[3], 4: short[25]}
 
 
+def marked_text(draw, words):
+    return " ".join(w + draw.choice(["", "", "", "", ",", "."]) for w in sentence(draw, words).split())
+
+
+@pytest.mark.parametrize("marks", [True, False])
+def test_passages_go_that_begin_and_end_inside_lines(spark, marks):
+    draw = random.Random(21)
+    text = marked_text if marks else sentence
+    passage = text(draw, 60)
+    texts = [f"{text(draw, 25)} {passage} {text(draw, 25)}" for _ in range(5)]
+    df = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r for r in passages.remove_repeated_passages(df).collect()}
+    assert got[0].text == texts[0]
+    for i in range(1, 5):
+        start = texts[i].index(passage)
+        gone = sum(s.end - s.start for s in got[i].removed)
+        assert gone > 0.6 * len(passage) and all(start <= s.start and s.end <= start + len(passage) for s in got[i].removed)
+        assert got[i].text.split() == " ".join(
+            texts[i][a:b] for a, b in zip([0, *(s.end for s in got[i].removed)], [*(s.start for s in got[i].removed), None])).split()
+
+
+def test_removed_passages_equal_a_search_of_all_earlier_text(spark):
+    draw = random.Random(22)
+    parts = [marked_text(draw, draw.randrange(4, 20)) + "." for _ in range(12)]
+    texts = ["\n".join(" ".join(draw.choices(parts, k=draw.randrange(1, 5))) for _ in range(3)) for _ in range(40)]
+    df = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.removed for r in passages.remove_repeated_passages(df, min_words=20).collect()}
+    earlier = []
+    for doc, text in enumerate(texts):
+        units, gone = [*passages.units_of(text)], set()
+        for i in range(len(units)):
+            size = next((n for n in range(1, len(units) - i + 1) if sum(u[2] for u in units[i:i + n]) >= 20), None)
+            run = size and " ".join(u[3] for u in units[i:i + size])
+            if run in earlier:
+                gone.update(range(units[i][0], units[i + size - 1][1]))
+            elif run:
+                earlier.append(run)
+        assert gone == {at for s in got[doc] for at in range(s.start, s.end)}
+        assert all(a.end <= b.start for a, b in zip(got[doc], got[doc][1:]))
+    assert passages.remove_repeated_passages(df.limit(0)).count() == 0
+
+
 # ---------------------------------------------------------------- web pages
 
 

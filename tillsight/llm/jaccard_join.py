@@ -191,7 +191,10 @@ def _close(a: Column, b: Column, percent: int) -> Column:
 
 
 def _verified(pairs: DataFrame, documents: DataFrame, sizes: DataFrame, words: int, percent: int, job: str) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets are similar enough, by their whole sets, made anew from one text each."""
+    """The pairs ``a``, ``b`` whose sets are similar enough, by their whole sets, made anew from a text of each.
+
+    A pair can come out several times.
+    """
     pairs = written(pairs, f"near_duplicates/{job}_pairs")
     members = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
     chosen = sizes.join(members, "set").groupBy("set").agg(F.min("doc_id").alias("id")).select("id").distinct()
@@ -200,8 +203,9 @@ def _verified(pairs: DataFrame, documents: DataFrame, sizes: DataFrame, words: i
     left = sets.select(F.col("set").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("set").alias("b"), F.col("shingles").alias("y"))
     both = F.size(F.array_intersect("x", "y"))
+    # Many pairs can share their ``b``.  Nothing after the joins needs its rows by ``b``, so Spark may split them.
     return written(pairs.join(left, "a").join(right, "b")
-                   .where(both * 100 >= (F.size("x") + F.size("y") - both) * percent).select("a", "b").distinct(),
+                   .where(both * 100 >= (F.size("x") + F.size("y") - both) * percent).select("a", "b"),
                    f"near_duplicates/{job}_links")
 
 

@@ -1,103 +1,163 @@
-"""Removal of passages, long lines or runs of short ones, that already occurred in an earlier document."""
+"""Removal of passages that already occurred in an earlier document, wherever in a line they begin and end."""
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterable, Iterator
+from zlib import crc32
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.tables import written
 
+UNIT = re.compile(r"[^\n.,;:!?。，、；：！？]+[.,;:!?。，、；：！？]*")
+LONG_UNIT = 16  # words from which a unit without marks is cut further
+CUT = 8         # of so many different words, one ends a piece of a long unit
+
+
+def units_of(text: str) -> Iterator[tuple[int, int, int, str]]:
+    """Start, end, number of words and compared form of each unit: a line, or its parts between punctuation marks.
+
+    Long stretches without marks are cut after certain words, which the words
+    themselves decide, so equal passages are cut alike in whatever text they stand.
+    """
+    for match in UNIT.finditer(text):
+        words = match.group().lower().split()
+        if len(words) > LONG_UNIT:
+            start, piece = None, []
+            for word in re.finditer(r"\S+", match.group()):
+                start = word.start() if start is None else start
+                piece.append(word.group().lower())
+                if crc32(piece[-1].encode(errors="replace")) % CUT == 0:
+                    yield match.start() + start, match.start() + word.end(), len(piece), " ".join(piece)
+                    start, piece = None, []
+            if piece:
+                yield match.start() + start, match.start() + word.end(), len(piece), " ".join(piece)
+        elif words:
+            whole = match.group()
+            yield match.end() - len(whole.lstrip()), match.start() + len(whole.rstrip()), len(words), " ".join(words)
+
 
 def passages_of(text: str, min_words: int) -> Iterator[tuple[int, int, bytes]]:
-    """Start, end and digest of the shortest run of lines with ``min_words`` words that begins at each line.
+    """Start, end and digest of the shortest run of units with ``min_words`` words that begins at each unit.
 
-    A long line is such a run by itself, a short one takes lines after it.  Lines
-    are compared in lower case with single spaces; blank ones count for nothing.
+    Units are compared in lower case with single spaces, and however the lines are broken.
     """
-    lines, start = [], 0
-    for line in text.split("\n"):
-        words = line.lower().split()
-        if words:
-            lines.append((start, start + len(line), len(words), " ".join(words)))
-        start += len(line) + 1
+    units = [*units_of(text)]
     held, last = 0, 0
-    for first, (start, _, words, _) in enumerate(lines):
-        while held < min_words and last < len(lines):
-            held += lines[last][2]
+    for first, (start, _, words, _) in enumerate(units):
+        while held < min_words and last < len(units):
+            held += units[last][2]
             last += 1
         if held < min_words:
             return
-        run = "\n".join(line[3] for line in lines[first:last])
-        yield start, lines[last - 1][1], hashlib.blake2b(run.encode(errors="replace"), digest_size=16).digest()
+        run = " ".join([unit[3] for unit in units[first:last]])
+        yield start, units[last - 1][1], hashlib.blake2b(run.encode(errors="replace"), digest_size=16).digest()
         held -= words
 
 
 def without_spans(text: str, spans: Iterable[tuple[int, int]]) -> str:
-    """``text`` without the lines inside ``spans``, which come sorted and may overlap."""
-    kept, at, reach = [], 0, -1
-    spans = iter(spans)
-    span = next(spans, None)
-    for line in text.split("\n"):
-        while span and span[0] <= at:
-            reach, span = max(reach, span[1]), next(spans, None)
-        if at >= reach:
-            kept.append(line)
-        at += len(line) + 1
-    return "\n".join(kept)
-
-
-def remove_repeated_lines(df: DataFrame, min_words: int = 20) -> DataFrame:
+    """``text`` without ``spans``, which rise and do not overlap; lines that are left blank by this go too."""
+    kept, at = [], 0
+    for start, end in (*spans, (len(text), len(text))):
+        piece = text[at:start]
+        if at:
+            piece = piece.lstrip(" \t")
+            line_open = bool(kept) and not kept[-1].endswith("\n")
+            if line_open and piece and not piece.startswith("\n"):
+                kept.append(" ")
+            elif not line_open and piece.startswith("\n"):
+                piece = piece[1:]
+        if start < len(text):
+            piece = piece.rstrip(" \t")
+        if piece:
+            kept.append(piece)
+        at = end
+    rest = "".join(kept)
+    return rest[:-1] if at and rest.endswith("\n") and not text.endswith("\n") else rest
+
+
+def merged(runs: Iterable) -> list[tuple[int, int, object]]:
+    """Overlapping runs as spans that do not overlap: one for each stretch kept in the same document."""
+    spans: list[list] = []
+    for run in runs:
+        if spans and run["start"] <= spans[-1][1]:
+            if run["kept_in"] == spans[-1][2]:
+                spans[-1][1] = max(spans[-1][1], run["end"])
+                continue
+            if run["end"] <= spans[-1][1]:
+                continue
+            spans.append([spans[-1][1], run["end"], run["kept_in"]])
+        else:
+            spans.append([run["start"], run["end"], run["kept_in"]])
+    return [tuple(span) for span in spans]
+
+
+def remove_repeated_passages(df: DataFrame, min_words: int = 30) -> DataFrame:
     """Take from every text the passages of ``min_words`` or more words that occurred before.
 
-    A passage is a long line or a run of shorter ones (see ``passages_of``),
-    compared in lower case and with single spaces.  The occurrence that stays is
-    the one of the smallest ``doc_id`` (null last), and in it the first; every
-    line that goes is still found at an earlier place.  ``text`` becomes the
-    lines that remain; ``removed`` lists what went as ``start`` and ``end`` in
-    code points of the original text (``end`` excluded), rising, and as
-    ``kept_in`` the ``doc_id`` where the passage occurs first.  Runs of short
-    lines can overlap.
+    A passage is a run of whole lines or of their parts between punctuation marks
+    (see ``units_of``), compared in lower case and with single spaces.  The
+    occurrence that stays is the one of the smallest ``doc_id`` (null last), and in
+    it the first; all that goes is still found at an earlier place.  ``text``
+    becomes what remains; ``removed`` lists what went as ``start`` and ``end`` in
+    code points of the original text (``end`` excluded), rising and without
+    overlap, and as ``kept_in`` the ``doc_id`` where the passage occurs first.
     Texts without such passages keep every character; null texts stay null.  Rows
     equal in ``doc_id`` and text count as one document and stay repeated.  Other
-    columns pass through; one named ``removed`` is replaced.
+    columns pass through; one named ``removed`` is replaced.  An empty table gives
+    an empty table.
     """
-    def cut_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pd.DataFrame(
-                [(doc, text_hash, *line) for doc, text_hash, text in zip(*(batch[c].array for c in batch))
-                 for line in passages_of(text, min_words)],
-                columns=["doc_id", "text_hash", "start", "end", "digest"]).astype({"doc_id": "Int64"})
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                rows, runs = [], []
+                for row, text in enumerate(part.column("text").to_pylist()):
+                    runs += passages_of(text, min_words)
+                    rows += [row] * (len(runs) - len(rows))
+                if not runs:
+                    continue
+                starts, ends, digests = zip(*runs)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id").take(pa.array(rows)), part.column("text_hash").take(pa.array(rows)),
+                     pa.array(starts, pa.int64()), pa.array(ends, pa.int64()), pa.array(digests, pa.binary())],
+                    names=["doc_id", "text_hash", "start", "end", "digest"])
 
     columns = [c for c in df.columns if c != "removed"]
     keyed = df.select(*columns, F.xxhash64("text").alias("__text_hash"))
     id_type = df.schema["doc_id"].dataType.simpleString()
-    lines = written(
-        keyed.where("text is not null").select(F.col("doc_id").cast("long"), "__text_hash", "text").mapInPandas(
-            cut_lines, "doc_id long, text_hash long, start long, end long, digest binary"), "repeated_lines/lines")
+    runs = written(
+        keyed.where("text is not null")
+        .select(F.col("doc_id").cast("long").alias("doc_id"), F.col("__text_hash").alias("text_hash"), "text")
+        .mapInArrow(cut, "doc_id long, text_hash long, start long, end long, digest binary"), "repeated_passages/runs")
 
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash", "start")
     # Partial aggregation leaves one row a task for each digest, however often it occurs; reading the
-    # result back from files lets Spark split the tasks of frequent lines in the join.
-    first = written(lines.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("final"))
-                    .where("first != final").select(F.col("digest").alias("repeated"), "first"), "repeated_lines/first")
-    gone = (lines.join(first, F.col("digest") == F.col("repeated")).where(place != F.col("first"))
+    # result back from files lets Spark split the tasks of frequent passages in the join.
+    first = written(runs.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("final"))
+                    .where("first != final").select(F.col("digest").alias("repeated"), "first"), "repeated_passages/first")
+    gone = (runs.join(first, F.col("digest") == F.col("repeated")).where(place != F.col("first"))
             .select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"),
-                    F.struct("start", "end", F.col("first.doc_id").cast(id_type).alias("kept_in")).alias("span"))
-            .groupBy("__id", "__hash").agg(F.array_sort(F.collect_set("span")).alias("removed")))
-
-    @F.pandas_udf("string")
-    def keep(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
-        return pd.Series([None if s is None else without_spans(t, zip(s, e)) for t, s, e in zip(texts, starts, ends)],
-                         dtype=object)
+                    F.struct("start", "end", F.col("first.doc_id").alias("kept_in")).alias("run"))
+            .groupBy("__id", "__hash").agg(F.array_sort(F.collect_set("run")).alias("__runs")))
+
+    @F.pandas_udf("rest string, removed array<struct<start:long,end:long,kept_in:long>>")
+    def take_out(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text, found in zip(texts, runs):
+            spans = [] if found is None else merged(found)
+            rows.append((without_spans(text, [s[:2] for s in spans]) if spans else None,
+                         [{"start": s, "end": e, "kept_in": k} for s, e, k in spans]))
+        return pd.DataFrame(rows, columns=["rest", "removed"])
 
     joined = keyed.join(gone, F.col("doc_id").cast("long").eqNullSafe(F.col("__id"))
                         & (F.col("__text_hash") == F.col("__hash")), "left")
-    touched = F.col("removed").isNotNull()
-    rest = F.coalesce(keep(F.when(touched, F.col("text")), F.col("removed.start"), F.col("removed.end")), F.col("text"))
-    none = F.array().cast(gone.schema["removed"].dataType)
-    return (joined.withColumn("text", rest).withColumn("removed", F.coalesce("removed", none))
+    cleaned = joined.withColumn("__cut", take_out(F.when(F.col("__runs").isNotNull(), F.col("text")), "__runs"))
+    return (cleaned.withColumn("text", F.coalesce("__cut.rest", "text"))
+            .withColumn("removed", F.col("__cut.removed").cast(f"array<struct<start:bigint,end:bigint,kept_in:{id_type}>>"))
             .select(*columns, "removed"))

@@ -63,10 +63,10 @@ def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
                          (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
 
 
-def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the long lines that an earlier one has, and where they were."""
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one has, and where they were."""
     documents = read(spark, data_dir, "documents").select("doc_id", "text")
-    return passages.remove_repeated_lines(documents).withColumn("n_removed", F.size("removed"))
+    return passages.remove_repeated_passages(documents).withColumn("n_removed", F.size("removed"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
