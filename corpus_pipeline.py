@@ -1,4 +1,4 @@
-"""From raw documents to packed training batches: quality filter, near duplicates, repeated lines, packing."""
+"""From raw documents to packed training batches: quality filter, near duplicates, repeated passages, packing."""
 
 from __future__ import annotations
 
@@ -25,26 +25,25 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     key = F.xxhash64("doc_id", "text")
     groups = jaccard_join.near_duplicate_groups(docs.select(key.alias("doc_id"), "text"), words=5, percent=80)
-    members = (groups.where("n_shingles > 0").groupBy(F.col("doc_id").alias("__key"), "component_id")
-               .agg(F.count("*").alias("rows")))
     ids = docs.select(key.alias("__key"), "doc_id").distinct()
-    # Only groups of several rows need a decision.
-    shared = members.join(members.groupBy("component_id").agg(F.sum("rows").alias("all")).where("all > 1"), "component_id")
-    shared = written(shared.join(ids, "__key"), "near_duplicates/shared_groups")
-    first = shared.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "__key")).alias("first"))
-    kept = shared.join(first, "component_id").where("__key = first.__key")
-    repeated = written(kept.where("rows > 1").select("__key"), "near_duplicates/repeated_rows")
-    once = kept.where("rows = 1").select("__key")
-    others = written(shared.select("__key").join(once, "__key", "left_anti"), "near_duplicates/other_rows")
+    members = written(groups.where("n_shingles > 0").groupBy(F.col("doc_id").alias("__key"), "component_id")
+                      .agg(F.count("*").alias("rows")).join(ids, "__key"), "near_duplicates/members")
+    # Groups are only aggregated and rows joined by their own key, so a group of any size is spread over all tasks.
+    first = (members.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "__key", "rows")).alias("first"))
+             .select("first.__key", "first.rows"))
+    first = written(first, "near_duplicates/first_of_each_group")
+    repeated = written(first.where("rows > 1").select("__key"), "near_duplicates/repeated_rows")
+    once = first.where("rows = 1").select("__key")
+    others = written(members.select("__key").join(once, "__key", "left_anti"), "near_duplicates/other_rows")
     keyed = docs.withColumn("__key", key)
     one_each = (keyed.join(repeated, "__key", "left_semi").groupBy("__key")
                 .agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*"))
     return keyed.join(others, "__key", "left_anti").select(*docs.columns).unionByName(one_each)
 
 
-def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the long lines that an earlier one has; ``n_chars`` follows the text."""
-    cleaned = passages.remove_repeated_lines(docs)
+def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without the passages that an earlier one has; ``n_chars`` follows the text."""
+    cleaned = passages.remove_repeated_passages(docs)
     changed = F.size("removed") > 0
     return cleaned.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(
         *docs.columns)
@@ -58,7 +57,7 @@ def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 STAGES = [
     ("quality_filter", keep_good_texts),
     ("near_duplicates", keep_one_of_each_group),
-    ("repeated_lines", drop_repeated_lines),
+    ("repeated_passages", drop_repeated_passages),
     ("packing", pack_batches),
 ]
 
