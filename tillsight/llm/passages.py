@@ -56,7 +56,7 @@ def passages_of(text: str, min_words: int) -> Iterator[tuple[int, int, bytes]]:
         if held < min_words:
             return
         run = " ".join([unit[3] for unit in units[first:last]])
-        yield start, units[last - 1][1], hashlib.blake2b(run.encode(errors="replace"), digest_size=16).digest()
+        yield start, units[last - 1][1], hashlib.blake2b(run.encode(errors="replace"), digest_size=12).digest()
         held -= words
 
 
@@ -125,28 +125,29 @@ def remove_repeated_passages(df: DataFrame, min_words: int = 30) -> DataFrame:
                 starts, ends, digests = zip(*runs)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").take(pa.array(rows)), part.column("text_hash").take(pa.array(rows)),
-                     pa.array(starts, pa.int64()), pa.array(ends, pa.int64()), pa.array(digests, pa.binary())],
+                     pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(digests, pa.binary())],
                     names=["doc_id", "text_hash", "start", "end", "digest"])
 
     columns = [c for c in df.columns if c != "removed"]
-    keyed = df.select(*columns, F.xxhash64("text").alias("__text_hash"))
+    keyed = df.select(*columns, F.hash("text").alias("__text_hash"))
     id_type = df.schema["doc_id"].dataType.simpleString()
     runs = written(
         keyed.where("text is not null")
         .select(F.col("doc_id").cast("long").alias("doc_id"), F.col("__text_hash").alias("text_hash"), "text")
-        .mapInArrow(cut, "doc_id long, text_hash long, start long, end long, digest binary"), "repeated_passages/runs")
+        .mapInArrow(cut, "doc_id long, text_hash int, start int, end int, digest binary"), "repeated_passages/runs")
 
-    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash", "start")
     # Partial aggregation leaves one row a task for each digest, however often it occurs; reading the
-    # result back from files lets Spark split the tasks of frequent passages in the join.
-    first = written(runs.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("final"))
-                    .where("first != final").select(F.col("digest").alias("repeated"), "first"), "repeated_passages/first")
-    gone = (runs.join(first, F.col("digest") == F.col("repeated")).where(place != F.col("first"))
+    # result back from files lets Spark split the tasks of frequent passages in the joins.
+    repeated = written(runs.groupBy("digest").count().where("count > 1").select("digest"), "repeated_passages/repeated")
+    found = written(runs.join(repeated, "digest", "left_semi"), "repeated_passages/found")
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash", "start")
+    first = written(found.groupBy(F.col("digest").alias("repeated")).agg(F.min(place).alias("first")), "repeated_passages/first")
+    gone = (found.join(first, F.col("digest") == F.col("repeated")).where(place != F.col("first"))
             .select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"),
                     F.struct("start", "end", F.col("first.doc_id").alias("kept_in")).alias("run"))
             .groupBy("__id", "__hash").agg(F.array_sort(F.collect_set("run")).alias("__runs")))
 
-    @F.pandas_udf("rest string, removed array<struct<start:long,end:long,kept_in:long>>")
+    @F.pandas_udf("rest string, removed array<struct<start:int,end:int,kept_in:long>>")
     def take_out(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
         rows = []
         for text, found in zip(texts, runs):
