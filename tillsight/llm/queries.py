@@ -9,7 +9,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import bpe, chat, html_text, jaccard_join, packing, passages, quality, sharding, threshold_search, vantage_search
+from tillsight.llm import (bpe, chat, html_text, jaccard_join, packing, passages, quality, sharding, spelling, threshold_search,
+                           vantage_search)
+from tillsight.llm import manifest as manifests
+from tillsight.llm.tables import written
 
 GOOD_SCORE = 0.7
 
@@ -122,3 +125,18 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharding.shard_rows(rows, ("doc_id", "size", "text_crc32"), shards=16).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "row_number")
+
+
+def manifest(documents: DataFrame, found_text: Column) -> DataFrame:
+    """The proof of every document in a manifest with a tree for each language, and what ``found_text`` instead of
+    its text leads to."""
+    def digest(text: Column | str) -> Column:
+        return manifests.row_digest(("doc_id", "source", "lang", "n_chars", text))
+
+    return manifests.build_manifest(documents.select("doc_id", "lang", digest("text").alias("leaf"), digest(found_text).alias("found")),
+                                    tree="lang", order="doc_id")
+
+
+def spelling_variants(documents: DataFrame) -> DataFrame:
+    """The usual spelling of every word of five letters or more that occurs at least three times in ``documents``."""
+    return spelling.group_variants(written(spelling.count_words(documents), "spelling/words"))
