@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import (bpe, chat, html_text, jaccard_join, packing, passages, quality, sharding, spelling, threshold_search,
+from tillsight.llm import (bpe, chat, html_text, jaccard_join, language, packing, passages, quality, sharding, spelling, threshold_search,
                            vantage_search)
 from tillsight.llm import manifest as manifests
 from tillsight.llm.tables import written
@@ -52,7 +52,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
                                           factor=1.1)
 
 
-def quality_fold(doc_id: Column) -> Column:
+def fold(doc_id: Column) -> Column:
     """Which of four folds a document is in; fold 2 is never learned from."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 4
 
@@ -60,9 +60,9 @@ def quality_fold(doc_id: Column) -> Column:
 def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score for every document, learned from the labels outside the held-out fold."""
     documents = read(spark, data_dir, "documents")
-    labels = read(spark, data_dir, "labels").where(quality_fold(F.col("doc_id")) != 2)
+    labels = read(spark, data_dir, "labels").where(fold(F.col("doc_id")) != 2)
     scored = quality.with_quality(documents, quality.fit_quality(documents, labels), name="score")
-    return scored.select("doc_id", (quality_fold(F.col("doc_id")) == 2).alias("held_out"), "score",
+    return scored.select("doc_id", (fold(F.col("doc_id")) == 2).alias("held_out"), "score",
                          (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
 
 
@@ -140,3 +140,11 @@ def manifest(documents: DataFrame, found_text: Column) -> DataFrame:
 def spelling_variants(documents: DataFrame) -> DataFrame:
     """The usual spelling of every word of five letters or more that occurs at least three times in ``documents``."""
     return spelling.group_variants(written(spelling.count_words(documents), "spelling/words"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from the texts and languages outside the held-out fold."""
+    documents = read(spark, data_dir, "documents")
+    model = language.fit_languages(documents.where(fold(F.col("doc_id")) != 2))
+    return language.with_language(documents.select("doc_id", "text"), model).select(
+        "doc_id", (fold(F.col("doc_id")) == 2).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
