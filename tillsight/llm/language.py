@@ -129,16 +129,18 @@ def spans_of(text: str, known: WordScores, penalty: float = SWITCH_PENALTY) -> t
     return names[main], share / float(np.exp(totals - totals[main]).sum()), spans
 
 
-def fit_languages(df: DataFrame, most_texts: int = 5_000, most_trigrams: int = 100_000) -> LanguageModel:
+def fit_languages(df: DataFrame, most_texts: int = 5_000, most_trigrams: int = 100_000, most_languages: int = 1_000) -> LanguageModel:
     """Learn the values of ``lang`` from ``text``.
 
     About ``most_texts`` texts of each language, drawn by a hash of the text, are
-    read, and the ``most_trigrams`` most frequent trigrams kept.  Rows without text
+    read, and the ``most_trigrams`` most frequent trigrams kept.  Only the
+    ``most_languages`` languages with the most texts are learned.  Rows without text
     or language are passed over.  Without any others the model knows no language.
     """
     usable = df.where("lang is not null and text is not null").select("lang", "text")
-    shares = usable.groupBy("lang").agg((F.lit(most_texts) / F.count("*")).alias("share")).withColumnRenamed("lang", "__lang")
-    drawn = usable.join(shares, F.col("lang") == F.col("__lang")).where(
+    shares = (usable.groupBy(F.col("lang").alias("__lang")).agg((F.lit(most_texts) / F.count("*")).alias("share"))
+              .orderBy("share", "__lang").limit(most_languages))
+    drawn = usable.join(F.broadcast(shares), F.col("lang") == F.col("__lang")).where(
         F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.col("share") * (1 << 30)).select("lang", "text")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -150,7 +152,8 @@ def fit_languages(df: DataFrame, most_texts: int = 5_000, most_trigrams: int = 1
                     found[f"#{script_of(word)}"] += times
                     for gram in trigrams(word):
                         found[gram] += times
-                yield pd.DataFrame({"lang": lang, "gram": [*found], "times": [*found.values()]})
+                if found:
+                    yield pd.DataFrame({"lang": lang, "gram": [*found], "times": [*found.values()]})
 
     counts = drawn.mapInPandas(count, "lang string, gram string, times long").groupBy("gram", "lang").agg(F.sum("times").alias("times"))
     frequent = (counts.groupBy("gram").agg(F.sum("times").alias("all"), F.map_from_entries(
@@ -158,7 +161,7 @@ def fit_languages(df: DataFrame, most_texts: int = 5_000, most_trigrams: int = 1
     languages = sorted({lang for row in frequent for lang in row["by_lang"]})
 
     def table(rows: list) -> np.ndarray:
-        return np.array([[row["by_lang"].get(lang, 0) for lang in languages] for row in rows], float).reshape(-1, len(languages))
+        return np.array([[row["by_lang"].get(lang, 0) for lang in languages] for row in rows], float).reshape(len(rows), len(languages))
 
     scripts = [row for row in frequent if row["gram"].startswith("#")]
     grams = [row for row in frequent if not row["gram"].startswith("#")]

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tillsight.llm.tables import written
 
 LATIN_RUN = r"[A-Za-zÀ-ÿ]+"
-WORDS_HELD = 300_000     # distinct words that a task counts before it hands them on
+WORDS_HELD = 100_000     # distinct words that a task counts before it hands them on
 GRAM_CLASSES = 1 << 16   # bigrams are counted by classes, so their table has one size for every alphabet
 SHORTEST = 5             # letters from which a word has two pivots and one more bigram
 
@@ -36,19 +36,19 @@ def count_words(df: DataFrame, pattern: str = LATIN_RUN, shortest: int = SHORTES
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs, counts = re.compile(pattern), Counter()
 
-        def counted() -> pa.RecordBatch:
-            long = [(word, n) for word, n in counts.items() if len(word) >= shortest]
-            return pa.RecordBatch.from_arrays([pa.array([w for w, _ in long], pa.string()), pa.array([n for _, n in long], pa.int64())],
-                                              names=["word", "n"])
+        def counted() -> Iterator[pa.RecordBatch]:
+            long = [word for word in counts if len(word) >= shortest]
+            yield pa.RecordBatch.from_arrays([pa.array(long, pa.string()), pa.array([counts[word] for word in long], pa.int64())],
+                                             names=["word", "n"])
+            counts.clear()
 
         for batch in batches:
             for text in batch.column("text"):
                 # Lower case of bytes is that of A to Z alone.
                 counts.update(runs.findall((text.as_py() or "").encode().lower().decode()))
                 if len(counts) > WORDS_HELD:
-                    yield counted()
-                    counts.clear()
-        yield counted()
+                    yield from counted()
+        yield from counted()
 
     return (df.select("text").mapInArrow(count, "word string, n long")
             .groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
