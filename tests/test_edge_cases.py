@@ -10,7 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tillsight.functions.distributions import normal_quantile
+from tillsight.functions.distributions import with_normal_quantile
 from tillsight.operators import stats
 from tillsight.operators.customers import flag_new_customers
 from tillsight.operators.discounts import new_customer_share_by_coupon
@@ -50,7 +50,7 @@ def test_exact_rank_probabilities_are_never_negative():
 
 def test_normal_quantile_matches_the_standard_library(spark):
     q = [1e-12, 1e-4, 0.02, 0.074, 0.076, 0.3, 0.5, 0.7, 0.93, 0.999, 1 - 1e-9]
-    got = spark.createDataFrame([(v,) for v in q], "q double").select("q", normal_quantile(F.col("q")).alias("z")).collect()
+    got = with_normal_quantile(spark.createDataFrame([(v,) for v in q], "q double"), "z", F.col("q")).collect()
     for row in got:
         assert row.z == pytest.approx(statistics.NormalDist().inv_cdf(row.q), rel=1e-9, abs=1e-12)
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from statistics import NormalDist
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,7 +12,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tillsight.operators import stats
+from tillsight.operators import ranks, stats
 from tillsight.operators.ranks import describe, exact_quantiles, value_ranks
 from tillsight.operators.segments import kmeans_segments
 
@@ -176,3 +179,32 @@ def test_monthly_discount_test_follows_its_parts(spark, small_dir):
             assert r.test == "Mann-Whitney"
             assert r.statistic == pytest.approx(mw[r.Month].U) and r.p_value == pytest.approx(mw[r.Month].p_value)
         assert r.significant == (r.p_value < 0.05)
+
+
+@pytest.mark.parametrize("first, step", [(10 ** 12, 1), (0, 0.001), (-5000, 7)])
+def test_rank_buckets_are_even_however_narrow_the_range(spark, first, step):
+    values = spark.range(200_000).select((F.col("id") * step + first).alias("v"), F.lit("g").alias("g"))
+    cuts = ranks._cut_points(values, "v", ["g"])
+    sizes = sorted(r["count"] for r in ranks._joined(values, cuts, ["g"]).groupBy(ranks._bucket(F.col("v"))).count().collect())
+    assert len(sizes) > 200 and sizes[-1] < 5 * sizes[len(sizes) // 2]
+
+
+def test_score_sums_equal_those_of_single_ranks(spark):
+    n, normal = 6_000, NormalDist()
+    scores = [normal.inv_cdf((i - 0.375) / (n + 0.25)) for i in range(1, n + 1)]
+    ends = [0, 1, 5, 40, 63, 64, 65, 66, 300, 2500, 2501, 5000, 5935, 5936, 5937, 5999, 6000]
+    runs = spark.createDataFrame([(a, b - a, n, a) for a, b in zip(ends, ends[1:])], "below long, c long, n long, run long")
+    got = stats._with_score_sums(runs).groupBy("run").agg(F.sum("_m").alias("m"), F.sum("_m2").alias("m2")).collect()
+    assert len(got) == len(ends) - 1
+    for row in got:
+        own = scores[row.run:ends[ends.index(row.run) + 1]]
+        assert row.m == pytest.approx(math.fsum(own), abs=1e-9)
+        assert row.m2 == pytest.approx(math.fsum(m * m for m in own), abs=1e-9)
+
+
+def test_describe_keeps_groups_without_values(spark):
+    df = spark.createDataFrame([("a", None), ("a", None), ("b", 2.0), ("b", None), ("b", float("nan")), (None, 4.0), (None, 6.0)], "g string, v double")
+    got = {r.g: tuple(r)[1:] for r in describe(df, "v", ["g"]).collect()}
+    assert got == {"a": (0, *[None] * 7), "b": (1, 2.0, None, 2.0, 2.0, 2.0, 2.0, 2.0),
+                   None: (2, 5.0, pytest.approx(2 ** 0.5), 4.0, 4.5, 5.0, 5.5, 6.0)}
+    assert tuple(describe(df.limit(0), "v").first()) == (0, *[None] * 7)

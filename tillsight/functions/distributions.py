@@ -65,13 +65,22 @@ def _ratio(coefficients: tuple[list[float], list[float]], x: Column) -> Column:
     return top / bottom
 
 
-def normal_quantile(q: Column) -> Column:
-    """Phi^-1(q) of the standard normal distribution, for 0 < q < 1."""
-    centre = q - 0.5
-    near = 0.180625 - centre * centre
-    tail = F.sqrt(-F.log(F.least(q, 1 - q)))
-    far = F.when(tail <= 5, _ratio(QUANTILE_MIDDLE, tail - 1.6)).otherwise(_ratio(QUANTILE_FAR, tail - 5))
-    return F.when(F.abs(centre) <= 0.425, centre * _ratio(QUANTILE_CENTRE, near)).otherwise(F.signum(centre) * far)
+def with_normal_quantile(df: DataFrame, out: str, share: Column) -> DataFrame:
+    """Add ``out``, Phi^-1 of ``share`` between 0 and 1.
+
+    Each step is a column of its own, so no part of the formula is written out, or
+    computed, more than once and Spark can compile it.
+    """
+    centre, tail, part, x = (F.col(f"_{out}_{name}") for name in ("centre", "tail", "part", "x"))
+    steps = (df.withColumn(f"_{out}_share", share)
+             .withColumns({f"_{out}_centre": F.col(f"_{out}_share") - 0.5,
+                           f"_{out}_tail": F.sqrt(-F.log(F.least(F.col(f"_{out}_share"), 1 - F.col(f"_{out}_share"))))})
+             .withColumn(f"_{out}_part", F.when(F.abs(centre) <= 0.425, 0).when(tail <= 5, 1).otherwise(2))
+             .withColumn(f"_{out}_x", F.when(part == 0, 0.180625 - centre * centre).when(part == 1, tail - 1.6).otherwise(tail - 5)))
+    value = (F.when(part == 0, centre * _ratio(QUANTILE_CENTRE, x)).when(part == 1, F.signum(centre) * _ratio(QUANTILE_MIDDLE, x))
+             .otherwise(F.signum(centre) * _ratio(QUANTILE_FAR, x)))
+    return steps.withColumn(out, F.when(F.col(f"_{out}_share").isNotNull(), value)).drop(
+        *[f"_{out}_{name}" for name in ("share", "centre", "tail", "part", "x")])
 
 
 def t_two_sided_p(t: Column, df: Column) -> Column:

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
-from tillsight.functions.distributions import (chi2_2df_p, f_upper_p, normal_quantile, normal_sf,
-                                               t_two_sided_p, with_t_critical)
-from tillsight.operators.ranks import value_ranks
+from tillsight.functions.distributions import (chi2_2df_p, f_upper_p, normal_sf,
+                                               t_two_sided_p, with_normal_quantile, with_t_critical)
+from tillsight.operators.ranks import covers, spread_sums, squared_spread, value_ranks
 
 # ---------------------------------------------------------------- ANOVA
 
@@ -154,7 +154,7 @@ SW_LARGE_MEAN = [-1.5861, -0.31082, -0.083751, 0.0038915]     # in ln n, for n >
 SW_LARGE_LOG_SD = [-0.4803, -0.082676, 0.0030302]             # in ln n
 
 
-TIES_PER_TASK = 10_000
+SCORED_ENDS = 64  # ranks from either end whose normal scores are summed one by one
 
 
 def _poly(coefs: list[float], x: Column) -> Column:
@@ -164,39 +164,78 @@ def _poly(coefs: list[float], x: Column) -> Column:
     return out
 
 
-def _sw_m(i: Column, n: Column) -> Column:
-    return normal_quantile((i - 0.375) / (n + 0.25))
+def _with_ends_apart(ranks: DataFrame) -> DataFrame:
+    """Split the runs of ranks so that the first and last ``SCORED_ENDS`` ranks of a group stand alone."""
+    below, last, n = F.col("below"), F.col("below") + F.col("c"), F.col("n")
+    ends = F.lit(SCORED_ENDS).cast("bigint")
+
+    def run(after: Column, rows: Column) -> Column:
+        return F.struct(after.alias("below"), rows.cast("bigint").alias("c"))
+
+    def alone(after: Column, upto: Column) -> Column:
+        return F.when(after < upto, F.transform(F.sequence(after, upto - 1), lambda i: run(i, F.lit(1))))
+
+    after, upto = F.greatest(below, ends), F.least(last, n - ends)
+    parts = F.flatten(F.filter(F.array(alone(below, F.least(last, ends)), F.when(after < upto, F.array(run(after, upto - after))),
+                                       alone(F.greatest(below, n - ends, ends), last)), lambda part: part.isNotNull()))
+    inside = (below >= ends) & (last <= n - ends)
+    return ranks.withColumn("_run", F.explode(F.when(inside, F.array(run(below, F.col("c")))).otherwise(parts))).withColumns(
+        {"below": F.col("_run.below"), "c": F.col("_run.c")}).drop("_run")
+
+
+def _with_score_sums(ranks: DataFrame) -> DataFrame:
+    """Add ``_m`` and ``_m2``, the sums of the expected normal scores of each run's ranks and of their squares.
+
+    Ranks near the ends are taken one by one.  Elsewhere the sum over a run is the
+    difference of an antiderivative between the half ranks around it
+    (Euler-Maclaurin formula with two corrections, beyond which less than 1e-12 is
+    left), so a run costs the same whatever its length.
+    """
+    size, single = F.col("n") + 0.25, F.col("_single")
+    runs = (_with_ends_apart(ranks)
+            .withColumn("_single", (F.col("below") < SCORED_ENDS) | (F.col("below") >= F.col("n") - SCORED_ENDS))
+            .withColumn("_from", F.col("below") + F.when(single, 1.0).otherwise(0.5))
+            .withColumn("_to", F.when(~single, F.col("below") + F.col("c") + 0.5)))
+    for edge in ("_from", "_to"):
+        z, slope, third = F.col(f"{edge}_z"), F.col(f"{edge}_slope"), F.col(f"{edge}_third")
+        density = F.exp(-z * z / 2) / math.sqrt(2 * math.pi)
+        runs = (with_normal_quantile(runs, f"{edge}_z", (F.col(edge) - 0.375) / size)
+                .withColumn(f"{edge}_density", density)
+                .withColumn(f"{edge}_slope", 1 / (size * F.col(f"{edge}_density")))
+                .withColumn(f"{edge}_third", slope * slope * slope * (1 + 2 * z * z))
+                .withColumn(f"{edge}_sum", third * 7 / 5760 - slope / 24 - size * F.col(f"{edge}_density"))
+                .withColumn(f"{edge}_sum2", F.col(edge) - size * z * F.col(f"{edge}_density") - z * slope / 12
+                            + (2 * z * third + 6 * z * slope * slope * slope) * 7 / 5760))
+    z = F.col("_from_z")
+    return (runs.withColumn("_m", F.when(single, z).otherwise(F.col("_to_sum") - F.col("_from_sum")))
+            .withColumn("_m2", F.when(single, z * z).otherwise(F.col("_to_sum2") - F.col("_from_sum2"))))
 
 
 def shapiro_wilk(df: DataFrame, value: str, by: list[str] | tuple = (), min_n: int = 3,
                  calibrated_max: int = 5000, weight: str | None = None) -> DataFrame:
     """Shapiro-Wilk W and p-value per group (Royston's AS R94 approximation).
 
-    Each row receives its order statistic's weight through its rank from
-    ``value_ranks``; the ranks of a long run of ties are dealt out in chunks.
-    W and the normalising transformation run on the aggregated row.  A constant group gives W = p = 1.  ``calibrated`` is
-    false above ``calibrated_max`` rows, where the p-value formula is
-    extrapolated.  With ``weight`` each input row stands for that many rows.
+    Each distinct value is weighted by the sum of the normal scores of its ranks,
+    so the work grows with the distinct values and not with the rows.  W and the
+    normalising transformation run on the aggregated row.  A constant group gives
+    W = p = 1.  ``calibrated`` is false above ``calibrated_max`` rows, where the
+    p-value formula is extrapolated.  With ``weight`` each input row stands for
+    that many rows.
     """
     by = list(by)
-    ranks = value_ranks(df, value, by, weight=weight).filter(F.col("n") >= min_n)
-    last = F.col("below") + F.col("c")
-    chunks = (ranks.withColumn("_from", F.explode(F.sequence(F.col("below") + 1, last, F.lit(TIES_PER_TASK))))
-              .withColumn("_to", F.least(F.col("_from") + (TIES_PER_TASK - 1), last)).repartition(*by, value, "_from"))
-    per_rank = (chunks.withColumn("i", F.explode(F.sequence("_from", "_to")))
-                .withColumn("_m", _sw_m(F.col("i").cast("double"), F.col("n").cast("double"))))
+    ranks = _with_score_sums(value_ranks(df, value, by, weight=weight).filter(F.col("n") >= min_n))
     x = F.col(value).cast("double")
-    n_col = F.col("n").cast("double")
-    sums = per_rank.groupBy(*by).agg(
-        F.max("n").alias("n"), F.sum(F.col("_m") * F.col("_m")).alias("_M"),
-        F.sum(F.col("_m") * x).alias("_mx"),
-        F.sum(F.when(F.col("i") == 1, x)).alias("_x1"), F.sum(F.when(F.col("i") == 2, x)).alias("_x2"),
-        F.sum(F.when(F.col("i") == F.col("n"), x)).alias("_xn"),
-        F.sum(F.when(F.col("i") == F.col("n") - 1, x)).alias("_xn1"),
-        F.var_pop(x).alias("_var"), F.min(x).alias("_min"), F.max(x).alias("_max"))
+
+    def at(rank: Column, what: Column = x) -> Column:
+        return F.max(F.when(covers(rank), what))
+
+    last, n_col = F.col("n") - 1, F.col("n").cast("double")
+    sums = ranks.groupBy(*by).agg(
+        F.max("n").alias("n"), F.sum(F.col("_m") * (x - F.col("centre"))).alias("_mx"), F.sum("_m2").alias("_M"), *spread_sums(value),
+        at(F.lit(0)).alias("_x1"), at(F.lit(1)).alias("_x2"), at(last).alias("_xn"), at(last - 1).alias("_xn1"),
+        at(last, F.col("_m")).alias("_mn"), at(last - 1, F.col("_m")).alias("_mn1"), F.min(x).alias("_min"), F.max(x).alias("_max"))
+    m_n, m_n1 = F.col("_mn"), F.col("_mn1")
     u = 1 / F.sqrt(n_col)
-    m_n = _sw_m(n_col, n_col)
-    m_n1 = _sw_m(n_col - 1, n_col)
     big = n_col > 5
     a_n = m_n / F.sqrt(F.col("_M")) + _poly(SW_LAST_WEIGHT, u)
     a_n1 = m_n1 / F.sqrt(F.col("_M")) + _poly(SW_SECOND_LAST_WEIGHT, u)
@@ -210,7 +249,7 @@ def shapiro_wilk(df: DataFrame, value: str, by: list[str] | tuple = (), min_n: i
     ax_general = (F.col("_mx") - extremes_m) / F.sqrt(F.col("_phi")) + extremes_a
     ax_three = math.sqrt(0.5) * (F.col("_xn") - F.col("_x1"))
     ax = F.when(n_col == 3, ax_three).otherwise(ax_general)
-    ss = F.col("_var") * n_col
+    ss = squared_spread(n_col)
     w = F.when(F.col("_max") == F.col("_min"), F.lit(1.0)).otherwise(F.least(F.lit(1.0), ax * ax / ss))
     out = (sums.withColumn("_an", a_n).withColumn("_an1", a_n1).withColumn("_phi", phi)
            .withColumn("W", w))
