@@ -251,6 +251,16 @@ def test_teasers_and_long_footers_stay_apart():
 LONG = "A long sentence, with marks in it, for all to read. " * 8
 
 
+@pytest.mark.parametrize("name", ["user-comments", "comments__list", "sidebar__inner", "newsletter-box", "ad-300x250",
+                                  "cookie-bar-wrapper", "site-notice", "gdpr-consent"])
+@pytest.mark.parametrize("page", ["<body><article>{0}{1}</article></body>", "<body><div>{0}</div>{1}</body>",
+                                  "<body class='no-sidebar'><div class='has-comments'>{1}{0}</div></body>"])
+def test_side_parts_with_compound_names_go(name, page):
+    side = f"<div class='box {name}'><p>An aside, in short.</p><ul><li>One</ul></div>"
+    text = f"<h1>Title</h1><p>{LONG}</p><ul><li>Item</ul><table class='loading-headers'><tr><td>Cell</table>"
+    assert html_text.main_text(page.format(text, side)).split("\n") == ["Title", LONG.strip(), "Item", "Cell"]
+
+
 @pytest.mark.parametrize("page", [
     "<body><div><a>Menu</a></div><div>{0}{1}{2}</div></body>",
     "<body><div><a>Menu</a></div><div>{0}<div>{1}</div>{2}</div></body>",

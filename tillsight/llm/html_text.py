@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from dataclasses import dataclass
+from functools import lru_cache
 from html import unescape
 
 import pandas as pd
@@ -46,6 +47,11 @@ APART_NAMES = frozenset("""ad ads advert adverts advertisement advertising alert
     related-articles related-content related-links related-posts related-stories right-sidebar search-box search-form
     share-bar share-buttons share-links sidebar-left sidebar-right site-footer site-header site-nav site-navigation
     social-icons social-links social-media social-share subscribe-form top-bar top-menu top-nav widget-area""".split())
+#: Parts of longer names that do so too, as in ``user-comments`` or ``sidebar__inner``, unless the name starts as those do
+#: that say what a page has or lacks.
+APART_PARTS = frozenset("""ad ads advert advertisement comment comments consent cookie cookies disqus gdpr newsletter notice
+    notices promo sidebar sponsor sponsored""".split())
+LAYOUT_STARTS = frozenset("has is no not show with without".split())
 #: A start tag that ends an open element of the same group, as their end tags may be left out.
 ENDS_SAME = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 MARKS = re.compile(r"[.,;:!?…。，、！？؟।]")
@@ -54,6 +60,16 @@ LEAST_SHARE = 0.1  # of the best container's score
 TEASER_SHARE = 0.25  # of the text outside links; an article with a low score and less than this is a teaser
 
 
+@lru_cache(maxsize=10_000)
+def named_apart(names: str) -> bool:
+    """Whether one of the class names, ids or roles in ``names`` marks what isn't part of an article."""
+    for name in names.lower().replace("_", "-").split():
+        parts = name.split("-")
+        if name in APART_NAMES or parts[0] not in LAYOUT_STARTS and not APART_PARTS.isdisjoint(parts):
+            return True
+    return False
+
+
 @dataclass
 class Block:
     """A run of text between block-level tags."""
@@ -144,8 +160,7 @@ class PageReader:
         by_tag = tag in APART or tag == "header" and not any(e.tag in ARTICLE for e in self.open)
         marked = by_tag
         if not marked and tag not in ("html", "body", "main") and "=" in more:
-            marked = any(not APART_NAMES.isdisjoint("".join(filter(None, m.groups())).lower().replace("_", "-").split())
-                         for m in NAMES.finditer(more))
+            marked = any(named_apart("".join(filter(None, m.groups()))) for m in NAMES.finditer(more))
         self.count += 1
         holder = self.open[-1] if self.open else None
         silent = tag in SILENT or holder is not None and holder.silent
