@@ -20,11 +20,6 @@ def daily_revenue(lines: DataFrame) -> DataFrame:
     return lines.groupBy("Transaction_Date").agg(F.sum("Invoice").alias("Total_Invoice"))
 
 
-def total_spend(spend: DataFrame) -> DataFrame:
-    """``Marketing_Spend_Total = Offline_Spend + Online_Spend``."""
-    return spend.withColumn("Marketing_Spend_Total", F.col("Offline_Spend") + F.col("Online_Spend"))
-
-
 def safe_percent_return(revenue: F.Column, spend: F.Column) -> F.Column:
     """``(revenue - spend) / spend * 100``; NULL when spend is 0."""
     return F.try_divide(revenue - spend, spend) * 100

@@ -53,6 +53,11 @@ def monthly_invoice_normality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_discount_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, whether discounted lines differ in invoice value from others."""
+    return discount_test(priced_lines(spark, data_dir))
+
+
+def discount_test(lines: DataFrame) -> DataFrame:
     """Per month: ANOVA when both samples look normal (Shapiro-Wilk p > 0.05), else Mann-Whitney.
 
     A side with fewer than 3 lines has no normality p-value and counts as
@@ -60,7 +65,7 @@ def monthly_discount_test(spark: SparkSession, data_dir: str) -> DataFrame:
     joined on the month.  They share one counted table of (month, side,
     invoice value), so the sales lines are read and shuffled once.
     """
-    lines = _discount_samples(spark, data_dir)
+    lines = lines.withColumn("discounted", _discounted())
     # Rows every test leaves out are dropped before counting, so the tests' own filters are
     # implied and all three read the same counted subplan (one shuffle, reused).
     usable = lines.filter(F.col("Invoice").isNotNull() & ~F.isnan("Invoice") & F.col("discounted").isNotNull())
