@@ -260,8 +260,9 @@ def near_duplicate_groups(df: DataFrame, words: int = 5, percent: int = 80) -> D
     # Then all sets that are still in different groups meet, if they share enough of their prefixes.  What
     # lies before and behind a shared shingle bounds how much the two can have in common.  The smaller of
     # two groups looks for the larger one, so a large group costs its partners a row each and not its own sets.
+    # Sums by group are written before they are joined, so that Spark may split the rows of a large group.
     joined = connected(links)
-    joined = joined.join(joined.groupBy("root").agg(F.count("*").alias("weight")), "root")
+    joined = joined.join(written(joined.groupBy("root").agg(F.count("*").alias("weight")), "near_duplicates/weights"), "root")
     labelled = shared.join(joined, F.col("set") == F.col("node"), "left").select(
         "shingle", "place", "before", "set", "size", "shared", F.coalesce("root", "set").alias("root"),
         F.coalesce("weight", F.lit(1)).alias("weight"))
@@ -286,10 +287,10 @@ def near_duplicate_groups(df: DataFrame, words: int = 5, percent: int = 80) -> D
     more = _verified(second, documents, sizes, words, percent, "second")
 
     groups = connected(links.unionByName(more))
-    classes = (sizes.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("first"))
-               .join(groups, F.col("set") == F.col("node"), "left")
-               .select("set", "first", F.coalesce("root", "set").alias("root")))
-    lowest = classes.groupBy("root").agg(F.min("first").alias("component_id"))
+    classes = written(sizes.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("first"))
+                      .join(groups, F.col("set") == F.col("node"), "left")
+                      .select("set", "first", F.coalesce("root", "set").alias("root")), "near_duplicates/classes")
+    lowest = written(classes.groupBy("root").agg(F.min("first").alias("component_id")), "near_duplicates/lowest")
     named = written(classes.join(lowest, "root").select(F.col("set").alias("of_set"), "component_id"), "near_duplicates/groups")
     return (sizes.join(named, F.col("set") == F.col("of_set"), "left")
             .select("doc_id", F.col("size").alias("n_shingles"),
