@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillsight.operators import stats as ops
 from tillsight.operators.ranks import describe, value_counts
+from tillsight.operators.regression import fit_several
 from tillsight.plans.inputs import priced_lines
 from tillsight.plans.marketing import daily_roi
 from tillsight.plans.sql_common import with_lines
@@ -124,6 +125,11 @@ def spend_revenue_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.pearson_test(_points(spark, data_dir), "Marketing_Spend_Total", "Total_Invoice")
 
 
+def spend_channel_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue on offline and online spend together, and how far the two can be told apart."""
+    return fit_several(_points(spark, data_dir), "Total_Invoice", ["Offline_Spend", "Online_Spend"])
+
+
 def describe_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample std, min, exact quartiles and max of line invoice value."""
     return describe(priced_lines(spark, data_dir), "Invoice")

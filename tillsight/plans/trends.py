@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.formatting import dollar_text
 from tillsight.operators import trends as ops
+from tillsight.operators.grids import filled_pairs
+from tillsight.operators.regression import seasonal_parts
 from tillsight.plans.inputs import customers, priced_lines
 from tillsight.plans.sql_common import with_lines
 
@@ -43,6 +45,17 @@ LEFT JOIN lines l ON l.Month = m.Month AND l.Product_Category = c.Product_Catego
 GROUP BY 1, 2""")
 
 
+def revenue_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's daily revenue as trend, weekday part, time-of-year part and remainder.
+
+    Every category has a row for each day on which the shop sold anything.
+    """
+    lines = priced_lines(spark, data_dir)
+    daily = lines.groupBy("Transaction_Date", "Product_Category").agg(F.sum("Invoice").alias("revenue"))
+    grid = filled_pairs(daily, "Transaction_Date", "Product_Category", "revenue", 0.0)
+    return seasonal_parts(grid, "Product_Category", "Transaction_Date", "revenue")
+
+
 def revenue_by_category_formatted(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = ops.revenue_by_category(priced_lines(spark, data_dir))
     return grid.select("Month", "Product_Category", dollar_text(F.col("revenue")).alias("revenue_text"))
