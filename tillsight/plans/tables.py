@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.operators import returning
 from tillsight.operators.pricing import PRICED_COLUMNS, price_flagged_lines
 from tillsight.plans.sql_common import PRICED_CTE, SPEND_CTE, VALID_SALES_CTE, with_lines
 from tillsight.plans.workspace import current_run, new_run_folder, record_complete
@@ -18,29 +19,49 @@ from tillsight.sources import ingest
 from tillsight.sources.tables import read_coupons, read_customers, read_sales, read_spend, read_tax
 
 PRICED_LINES = "priced_lines"
+MONTHLY_CUSTOMERS = "monthly_customers"
+SALES, SPEND, CUSTOMERS = "sales", "spend", "customers"
 
 
 def ingest_online_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed sales lines written with their quarantine; returns the typed lines."""
-    folder = new_run_folder(spark, "sales") + "/sales"
+    folder = new_run_folder(spark, SALES)
     ingest.write_sales(read_sales(spark, data_dir), folder)
+    record_complete(spark, SALES, folder)
     return ingest.read_typed_sales(spark, folder)
 
 
 def ingest_marketing_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed daily spend with its total, written with its quarantine; returns the typed table."""
-    folder = new_run_folder(spark, "spend") + "/spend"
+    folder = new_run_folder(spark, SPEND)
     ingest.write_spend(read_spend(spark, data_dir), folder)
+    record_complete(spark, SPEND, folder)
     return ingest.read_typed_spend(spark, folder)
 
 
 def ingest_customer_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer register with a checked key, written with its quarantine; returns the typed table."""
-    folder = new_run_folder(spark, "customers") + "/customers"
+    folder = new_run_folder(spark, CUSTOMERS)
     ingest.write_customers(read_customers(spark, data_dir), folder)
+    record_complete(spark, CUSTOMERS, folder)
     return ingest.read_typed_customers(spark, folder)
 
 
+def current_sales(spark: SparkSession) -> DataFrame:
+    """Typed sales lines of the newest complete ``ingest_online_sales`` run."""
+    return ingest.read_typed_sales(spark, current_run(spark, SALES))
+
+
+def current_spend(spark: SparkSession) -> DataFrame:
+    """Typed daily spend of the newest complete ``ingest_marketing_spend`` run."""
+    return ingest.read_typed_spend(spark, current_run(spark, SPEND))
+
+
+def current_customers(spark: SparkSession) -> DataFrame:
+    """Typed customer register of the newest complete ``ingest_customer_data`` run."""
+    return ingest.read_typed_customers(spark, current_run(spark, CUSTOMERS))
+
+
 def enrich_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check and price the sales export and write the priced lines table, with its quarantine.
 
@@ -67,6 +88,20 @@ def current_priced_lines(spark: SparkSession) -> DataFrame:
     return _valid_lines(spark, current_run(spark, PRICED_LINES))
 
 
+def returning_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each two months, how many customers bought in both, estimated from one saved summary per month."""
+    folder = new_run_folder(spark, MONTHLY_CUSTOMERS)
+    sales = ingest.valid_sales(read_sales(spark, data_dir))
+    returning.monthly_summaries(sales).write.parquet(folder)
+    record_complete(spark, MONTHLY_CUSTOMERS, folder)
+    return returning.returning_by_month(current_monthly_customers(spark))
+
+
+def current_monthly_customers(spark: SparkSession) -> DataFrame:
+    """The newest saved customer summaries, for ``returning.returning_between`` and other periods."""
+    return spark.read.parquet(current_run(spark, MONTHLY_CUSTOMERS))
+
+
 INGEST_ONLINE_SALES_SQL = f"""WITH {VALID_SALES_CTE}
 SELECT * FROM valid"""
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillsight.operators.pricing import PRICED_COLUMNS, price_flagged_lines
 from tillsight.sources.ingest import QUARANTINED, SALES_COLUMNS, VALID, flag_sales
@@ -31,6 +32,15 @@ def priced_stream(spark: SparkSession, landing: str, tax: DataFrame, coupons: Da
     return price_flagged_lines(flag_sales(raw), tax, coupons).select(*SINK_COLUMNS)
 
 
+def start_incremental_pricing(spark: SparkSession, landing: str, table: str, checkpoint: str, tax: DataFrame, coupons: DataFrame,
+                              max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start to price every file that has arrived in ``landing``."""
+    return (priced_stream(spark, landing, tax, coupons, max_files_per_trigger)
+            .writeStream.format("parquet").partitionBy("status")
+            .option("path", table).option("checkpointLocation", checkpoint)
+            .outputMode("append").trigger(availableNow=True).start())
+
+
 def run_incremental_pricing(spark: SparkSession, landing: str, table: str, checkpoint: str,
                             tax: DataFrame, coupons: DataFrame,
                             max_files_per_trigger: int | None = None) -> None:
@@ -39,12 +49,7 @@ def run_incremental_pricing(spark: SparkSession, landing: str, table: str, check
     Call it after each delivery, or after a crash; progress lives in
     ``checkpoint`` so each file is applied at most once.
     """
-    query = (priced_stream(spark, landing, tax, coupons, max_files_per_trigger)
-             .writeStream.format("parquet").partitionBy("status")
-             .option("path", table).option("checkpointLocation", checkpoint)
-             .outputMode("append").trigger(availableNow=True).start())
-    query.awaitTermination()
-
+    start_incremental_pricing(spark, landing, table, checkpoint, tax, coupons, max_files_per_trigger).awaitTermination()
 
 
 def read_priced_lines(spark: SparkSession, table: str) -> DataFrame:
