@@ -32,7 +32,7 @@ CASES = [
     (marketing, "monthly_revenue_and_spend"), (marketing, "lagged_spend_correlation"),
     (marketing, "lagged_spend_correlation_grid"),
     (profiling, "schema_profile"), (profiling, "null_counts"), (profiling, "table_has_nulls"),
-    (customers, "weekly_retention"), (trends, "revenue_by_location_formatted"), (profiling, "table_shape"), (profiling, "preview_sales"), (profiling, "sales_correlation_matrix"),
+    (customers, "weekly_retention"), (customers, "signup_to_first_purchase"), (trends, "revenue_by_location_formatted"), (profiling, "table_shape"), (profiling, "preview_sales"), (profiling, "sales_correlation_matrix"),
     (quality, "repeated_sales_rows"), (quality, "lookup_coverage_report"), (quality, "sales_quality_report"),
     (stats, "describe_invoice"), (stats, "invoice_distribution"), (stats, "describe_sales"),
     (segments, "rfm_segments"), (segments, "rfm_segment_profile"),

@@ -14,7 +14,7 @@ from tillsight.plans import tables
 from tillsight.sources import ingest
 from tillsight.sources.csv import read_export_csv
 from tillsight.sources.tables import CUSTOMERS_SCHEMA, SALES_SCHEMA, SPEND_SCHEMA, TAX_SCHEMA
-from tillsight.sources.workbooks import read_workbooks, workbook_rows
+from tillsight.sources.workbooks import numbered_rows, read_workbooks, split_workbooks
 
 # Made-up export rows with the kinds of faults real exports have.
 ODD_SALES = [
@@ -110,9 +110,7 @@ def test_workbook_cells_shared_inline_and_skipped(spark):
            '<row r="3"><c r="B3"><v>0.18</v></c></row>'
            '<row r="4"><c r="A4" t="s"><v>2</v></c></row>')
     content = _sheet(xml, ["Product_Category", "GST", "Toys & Games"])
-    header, rows = workbook_rows(content)
-    assert header == ["Product_Category", "GST"]
-    assert rows == [["Books", 0.05], [None, 0.18], ["Toys & Games"]]
+    assert [*numbered_rows(content)] == [(1, ["Product_Category", "GST"]), (2, ["Books", 0.05]), (3, [None, 0.18]), (4, ["Toys & Games"])]
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for i in range(2):
         with open(os.path.join(folder, f"tax-{i}.xlsx"), "wb") as out:
@@ -130,3 +128,34 @@ def test_workbook_integer_columns(spark):
         out.write(_sheet(xml, ["CustomerID", "Gender", "Tenure_Months"]))
     row = read_workbooks(spark, folder, CUSTOMERS_SCHEMA).first()
     assert (row.CustomerID, row.Gender, row.Location, row.Tenure_Months) == (17, None, None, 4)
+
+
+def test_bad_cells_are_quarantined_with_their_place(spark):
+    xml = ('<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c></row>'
+           '<row r="2"><c r="A2"><v>17</v></c><c r="B2"><v>4</v></c></row>'
+           '<row r="5"><c r="A5" t="str"><v>N/A</v></c><c r="B5"><v>4.5</v></c></row>'
+           '<row r="6"><c r="A6" t="str"><v>18</v></c></row>')
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name, content in (("good.xlsx", _sheet(xml, ["CustomerID", "Tenure_Months"])), ("bad.xlsx", b"made up for the test: no workbook")):
+        with open(os.path.join(folder, name), "wb") as out:
+            out.write(content)
+    rows, quarantine = split_workbooks(spark, folder, CUSTOMERS_SCHEMA)
+    assert sorted((r.CustomerID, r.Tenure_Months) for r in rows.collect()) == [(17, 4), (18, None)]
+    got = {(os.path.basename(r.file), r.row): r.reason for r in quarantine.collect()}
+    assert got.pop(("good.xlsx", 5)) == "CustomerID: N/A; Tenure_Months: 4.5"
+    assert [*got] == [("bad.xlsx", None)]
+
+
+def test_exports_without_line_breaks_in_fields_can_be_split(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.range(20_000).selectExpr("id as CustomerID", "'F' as Gender", "'a, \"b\"' as Location", "id as Tenure_Months").coalesce(1).write.option(
+        "header", "true").option("escape", '"').csv(f"{folder}/customer_data.csv")
+    whole, split = (read_export_csv(spark, f"{folder}/customer_data.csv", "customer_data", line_breaks=breaks) for breaks in (True, False))
+    assert sorted(whole.collect()) == sorted(split.collect()) and split.count() == 20_000
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        assert whole.rdd.getNumPartitions() == 1 < read_export_csv(
+            spark, f"{folder}/customer_data.csv", "customer_data", line_breaks=False).rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)

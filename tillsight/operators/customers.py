@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import month_start
+from tillsight.operators.ranks import exact_quantiles
 
 
 def first_purchase_dates(lines: DataFrame) -> DataFrame:
@@ -227,3 +228,19 @@ def customer_lifetime_summary(lines: DataFrame, customers: DataFrame) -> DataFra
     regions = customers.select("CustomerID", "Location")
     return (per_customer.withColumn("CohortMonth", month_start("first_date"))
             .join(regions, "CustomerID", "left"))
+
+
+def signup_lags(signups: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Per month of ``signup``: sign-ups, how many had bought before, how many have since, and the median days these took.
+
+    ``signups`` has ``CustomerID`` and ``signup``, ``firsts`` is
+    ``first_purchase_dates``.  Sign-ups before the earliest purchase are left out.
+    """
+    start = F.broadcast(firsts.agg(F.min("Min_Transaction_Date").alias("_start")))  # one row
+    lag = F.datediff("Min_Transaction_Date", "signup")
+    known = (signups.join(start, F.col("signup") >= F.col("_start")).join(firsts, "CustomerID", "left")
+             .select(month_start("signup").alias("SignupMonth"), lag.alias("lag")))
+    since = exact_quantiles(known.where("lag >= 0"), "lag", ["SignupMonth"], {"median_lag_days": 0.5}).drop("n")
+    return (known.groupBy("SignupMonth").agg(F.count(F.lit(1)).alias("signups"), F.count_if(F.col("lag") < 0).alias("bought_before"),
+                                             F.count_if(F.col("lag") >= 0).alias("bought_since"))
+            .join(since, "SignupMonth", "left"))

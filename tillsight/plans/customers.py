@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.functions.dates import month_start
+from tillsight.functions.dates import month_start, parse_us_date
 from tillsight.operators import customers as ops
 from tillsight.plans.inputs import customers as register
 from tillsight.plans.inputs import priced_lines
 from tillsight.plans.sql_common import VALID_SALES_CTE, with_lines
 from tillsight.sources.ingest import valid_sales
-from tillsight.sources.tables import read_sales
+from tillsight.sources.tables import read_sales, table_path
 
 
 def monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,3 +181,27 @@ FROM (SELECT CustomerID, min(Transaction_Date) AS first_date, max(Transaction_Da
              count(*) AS lines, count(DISTINCT Transaction_ID) AS transactions, sum(Invoice) AS revenue
       FROM lines GROUP BY CustomerID) p
 LEFT JOIN customer_data c ON p.CustomerID = c.CustomerID""")
+
+
+def signup_to_first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sign-up month, how many went on to buy and the median days until they did.
+
+    Sign-ups before the shop's earliest sale are left out: what those customers
+    bought first is not known.
+    """
+    signups = spark.read.parquet(table_path(data_dir, "customer_signups")).select(
+        "CustomerID", parse_us_date("Signup_Date").alias("signup"))
+    firsts = ops.first_purchase_dates(valid_sales(read_sales(spark, data_dir)))
+    return ops.signup_lags(signups.where("signup is not null"), firsts)
+
+
+SIGNUP_TO_FIRST_PURCHASE_SQL = f"""WITH {VALID_SALES_CTE},
+firsts AS (SELECT CustomerID, min(Transaction_Date) AS first FROM valid GROUP BY 1),
+signups AS (
+  SELECT CustomerID, CAST(try_strptime(Signup_Date, '%m/%d/%Y') AS DATE) AS signup FROM customer_signups
+  WHERE regexp_full_match(Signup_Date, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}'))
+SELECT CAST(date_trunc('month', signup) AS DATE) AS SignupMonth, count(*) AS signups,
+       count(*) FILTER (first < signup) AS bought_before, count(*) FILTER (first >= signup) AS bought_since,
+       median(first - signup) FILTER (first >= signup) AS median_lag_days
+FROM signups LEFT JOIN firsts USING (CustomerID)
+WHERE signup >= (SELECT min(first) FROM firsts) GROUP BY 1"""

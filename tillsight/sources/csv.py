@@ -17,18 +17,19 @@ MISFIT = "_misfit"
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, infer: bool = False,
-             null_value: str = "") -> DataFrame:
+             null_value: str = "", line_breaks: bool = True) -> DataFrame:
     """Read headed CSV files at ``path`` (a file, folder or glob).
 
-    Quoted fields may hold commas, line breaks and doubled quotes, so a file is
-    read by one task: deliver large exports as many files.  Fields keep their
+    Quoted fields may hold commas, line breaks and doubled quotes.  A file whose
+    fields may hold line breaks is read by one task; with ``line_breaks`` off, for
+    exports without any, Spark splits large files.  Fields keep their
     text exactly (no trimming).  ``null_value`` is the text that stands for a
     missing value; with the default, empty fields are NULL, and an export that
     must keep empty text apart from NULL writes its NULLs as another marker
     such as ``\\N``.  With neither ``schema`` nor ``infer`` every column is text.
     """
     reader = (spark.read.option("header", "true").option("mode", "PERMISSIVE").option("nullValue", null_value)
-              .option("multiLine", "true").option("quote", '"').option("escape", '"')
+              .option("multiLine", str(line_breaks).lower()).option("quote", '"').option("escape", '"')
               .option("columnNameOfCorruptRecord", MISFIT).option("columnPruning", "false")
               .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     if schema is not None:
@@ -38,13 +39,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, i
     return reader.csv(path)
 
 
-def split_export_csv(spark: SparkSession, path: str, table: str, null_value: str = "") -> tuple[DataFrame, DataFrame]:
+def split_export_csv(spark: SparkSession, path: str, table: str, null_value: str = "",
+                     line_breaks: bool = True) -> tuple[DataFrame, DataFrame]:
     """One of the shop's exports from CSV: its typed rows, and a quarantine of rows that do not fit its schema.
 
     The quarantine has the ``row`` as text and, as ``reason``, the columns without a usable value.
     """
     schema = SCHEMAS[table]
-    rows = read_csv(spark, path, StructType([*schema.fields, StructField(MISFIT, StringType())]), null_value=null_value)
+    rows = read_csv(spark, path, StructType([*schema.fields, StructField(MISFIT, StringType())]), null_value=null_value, line_breaks=line_breaks)
     unusable = F.concat_ws(", ", *[F.when(F.col(c).isNull(), c) for c in schema.names])
     reason = F.when(unusable == "", "more fields than columns").otherwise(F.concat(F.lit("no usable value: "), unusable))
     # Spark refuses to tell misfits in a query that reads no other column, such as a count; this reads them all.
@@ -53,12 +55,12 @@ def split_export_csv(spark: SparkSession, path: str, table: str, null_value: str
             rows.filter(F.col(MISFIT).isNotNull() & parsed).select(reason.alias("reason"), F.col(MISFIT).alias("row")))
 
 
-def read_export_csv(spark: SparkSession, path: str, table: str, null_value: str = "") -> DataFrame:
+def read_export_csv(spark: SparkSession, path: str, table: str, null_value: str = "", line_breaks: bool = True) -> DataFrame:
     """The typed rows of one of the shop's exports (``online_sales``, ``discount_coupon``, ...)."""
-    return split_export_csv(spark, path, table, null_value)[0]
+    return split_export_csv(spark, path, table, null_value, line_breaks)[0]
 
 
 def read_export_folder(spark: SparkSession, folder: str, tables: list[str],
-                       null_value: str = "") -> dict[str, DataFrame]:
+                       null_value: str = "", line_breaks: bool = True) -> dict[str, DataFrame]:
     """Exports stored as ``<folder>/<table>.csv`` (a file or a folder of part files)."""
-    return {t: read_export_csv(spark, f"{folder.rstrip('/')}/{t}.csv", t, null_value) for t in tables}
+    return {t: read_export_csv(spark, f"{folder.rstrip('/')}/{t}.csv", t, null_value, line_breaks) for t in tables}

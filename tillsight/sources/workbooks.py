@@ -19,11 +19,14 @@ from xml.etree import ElementTree
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StringType, StructType
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships"}
 _REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+#: Where a row comes from and why it is quarantined, if it is.
+PLACE = StructType().add("_file", StringType()).add("_row", LongType()).add("_reason", StringType())
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 
 
@@ -69,70 +72,92 @@ def _cell_value(cell: ElementTree.Element, shared: list[str]):
     return float(v.text)
 
 
-def workbook_rows(content: bytes) -> tuple[list[str], list[list]]:
-    """Header and data rows of the first worksheet of an .xlsx file."""
+def numbered_rows(content: bytes) -> Iterator[tuple[int, list]]:
+    """The rows of the first worksheet of an .xlsx file with their numbers in it, the header first."""
     with zipfile.ZipFile(io.BytesIO(content)) as package:
         shared = _shared_strings(package)
         sheet = ElementTree.fromstring(package.read(_first_sheet_path(package)))
-    grid: list[list] = []
+    last = 0
     for row in sheet.iter(f"{{{_NS['m']}}}row"):
+        last = int(row.get("r", last + 1))
         values: dict[int, object] = {}
         for position, cell in enumerate(row.findall("m:c", _NS)):
             ref = cell.get("r")
             col = _column_index(_CELL_REF.match(ref).group(1)) if ref else position
             values[col] = _cell_value(cell, shared)
-        width = max(values) + 1 if values else 0
-        grid.append([values.get(i) for i in range(width)])
-    if not grid:
-        return [], []
-    header = [str(h) if h is not None else "" for h in grid[0]]
-    return header, grid[1:]
+        yield last, [values.get(i) for i in range(max(values, default=-1) + 1)]
 
 
 def _convert(value, data_type):
+    """A cell's value as ``data_type``; a ``ValueError`` if it has none."""
     if value is None:
         return None
     if isinstance(data_type, (LongType, IntegerType)):
-        return int(value) if not isinstance(value, str) else int(float(value))
+        number = float(value)
+        if not number.is_integer():
+            raise ValueError(value)
+        return int(number)
     if isinstance(data_type, DoubleType):
         return float(value)
     if isinstance(data_type, BooleanType):
+        if value not in (True, False):
+            raise ValueError(value)
         return bool(value)
     if isinstance(data_type, StringType):
-        if isinstance(value, float) and value.is_integer():
-            return str(int(value))
-        return str(value)
+        return str(int(value)) if isinstance(value, float) and value.is_integer() else str(value)
     return value
 
 
 def _decoder(schema: StructType):
     names = schema.fieldNames()
 
+    def records(file: str, content: bytes) -> Iterator[tuple]:
+        try:
+            rows = numbered_rows(content)
+            header = [str(name) if name is not None else "" for name in next(rows, (0, []))[1]]
+            position = {name: header.index(name) for name in names if name in header}
+            for number, row in rows:
+                if all(v is None for v in row):
+                    continue
+                record, problems = [], []
+                for field in schema.fields:
+                    at = position.get(field.name, len(row))
+                    value = row[at] if at < len(row) else None
+                    try:
+                        record.append(_convert(value, field.dataType))
+                    except (ValueError, OverflowError):
+                        record.append(None)
+                        problems.append(f"{field.name}: {value}")
+                yield (*record, file, number, "; ".join(problems) or None)
+        except (zipfile.BadZipFile, ElementTree.ParseError, KeyError) as damage:
+            yield (*[None] * len(names), file, None, f"not a readable workbook: {damage}")
+
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for content in batch["content"]:
-                header, rows = workbook_rows(bytes(content))
-                position = {name: header.index(name) for name in names if name in header}
-                records = []
-                for row in rows:
-                    if all(v is None for v in row):
-                        continue
-                    records.append([_convert(row[position[n]] if n in position and position[n] < len(row)
-                                             else None, f.dataType) for n, f in zip(names, schema.fields)])
-                frame = pd.DataFrame(records, columns=names)
-                for field in schema.fields:
+            for path, content in zip(batch["path"], batch["content"]):
+                frame = pd.DataFrame([*records(path, bytes(content))], columns=[*names, *PLACE.fieldNames()])
+                for field in (*schema.fields, *PLACE.fields):
                     if isinstance(field.dataType, (LongType, IntegerType)):
                         frame[field.name] = frame[field.name].astype("Int64")
                 yield frame
     return decode
 
 
-def read_workbooks(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All .xlsx workbooks under ``path``, first sheet each, as one table with ``schema``.
+def split_workbooks(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
+    """All .xlsx workbooks under ``path``, first sheet each: the rows that fit ``schema``, and a quarantine of the rest.
 
-    Columns are matched to the header by name; a column missing from a
-    workbook is NULL.
+    Columns are matched to the header by name; a column missing from a workbook
+    is NULL.  A row with a cell that has no value of its column's type is
+    quarantined whole, with its ``file``, ``row`` number in the sheet and, as
+    ``reason``, the cells concerned.  A file that is no workbook has one row there.
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
-             .option("recursiveFileLookup", "true").load(path).select("content"))
-    return files.mapInPandas(_decoder(schema), schema)
+             .option("recursiveFileLookup", "true").load(path).select("path", "content"))
+    rows = files.mapInPandas(_decoder(schema), StructType([*schema.fields, *PLACE.fields]))
+    return rows.where("_reason is null").select(*schema.fieldNames()), rows.where("_reason is not null").select(
+        F.col("_file").alias("file"), F.col("_row").alias("row"), F.col("_reason").alias("reason"))
+
+
+def read_workbooks(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of all workbooks under ``path`` that fit ``schema``, as ``split_workbooks`` tells them."""
+    return split_workbooks(spark, path, schema)[0]
