@@ -236,9 +236,9 @@ def signup_lags(signups: DataFrame, firsts: DataFrame) -> DataFrame:
     ``signups`` has ``CustomerID`` and ``signup``, ``firsts`` is
     ``first_purchase_dates``.  Sign-ups before the earliest purchase are left out.
     """
-    start = F.broadcast(firsts.agg(F.min("Min_Transaction_Date").alias("_start")))  # one row
+    start = firsts.agg(F.min("Min_Transaction_Date")).scalar()
     lag = F.datediff("Min_Transaction_Date", "signup")
-    known = (signups.join(start, F.col("signup") >= F.col("_start")).join(firsts, "CustomerID", "left")
+    known = (signups.where(F.col("signup") >= start).join(firsts, "CustomerID", "left")
              .select(month_start("signup").alias("SignupMonth"), lag.alias("lag")))
     since = exact_quantiles(known.where("lag >= 0"), "lag", ["SignupMonth"], {"median_lag_days": 0.5}).drop("n")
     return (known.groupBy("SignupMonth").agg(F.count(F.lit(1)).alias("signups"), F.count_if(F.col("lag") < 0).alias("bought_before"),

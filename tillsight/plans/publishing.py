@@ -101,8 +101,7 @@ def nightly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         return written.agg(F.count(F.lit(1)).alias("row_count"), revenue.alias("revenue")).select(F.lit(name).alias("report"), "*")
 
     covered = reduce(DataFrame.unionByName, map(coverage, reports))
-    whole = F.broadcast(lines.agg(F.sum("Invoice").alias("_all")))  # one row
-    return covered.join(whole).withColumn("share_pct", F.try_divide("revenue", "_all") * 100).drop("_all")
+    return covered.withColumn("share_pct", F.try_divide(F.col("revenue"), lines.agg(F.sum("Invoice")).scalar()) * 100)
 
 
 def current_report(spark: SparkSession, name: str) -> DataFrame:
