@@ -57,3 +57,11 @@ def test_first_day_reports_window_over_rollups(spark, small_dir):
     tree = text.split("\n\n")[0]
     window_at = tree.index("Window (")
     assert "HashAggregate" in tree[window_at:], "the per-customer window runs after the customer-day rollup"
+
+
+def test_first_dates_are_joined_without_sorting_the_lines(spark):
+    from tillsight.operators.customers import flag_new_customers
+    lines = spark.range(1000).selectExpr("id % 7 AS CustomerID", "date_add(date'2019-01-01', cast(id % 300 AS int)) AS Transaction_Date")
+    text = plan_text(flag_new_customers(lines))
+    assert node_count(text, "ShuffledHashJoin") == 1
+    assert node_count(text, "Sort") == 0

@@ -32,9 +32,10 @@ def flag_new_customers(lines: DataFrame) -> DataFrame:
 
     The key is wrapped in a struct so that the join shuffles both sides for
     itself instead of reusing the partitions of the grouped first dates; only
-    then can adaptive execution split the partition of a very large buyer.
+    then can adaptive execution split the partition of a very large buyer.  A
+    task holds only the first dates in memory; the lines pass by unsorted.
     """
-    firsts = first_purchase_dates(lines).withColumnRenamed("CustomerID", "_buyer")
+    firsts = first_purchase_dates(lines).withColumnRenamed("CustomerID", "_buyer").hint("shuffle_hash")
     return (lines.join(firsts, F.struct(F.col("CustomerID").alias("id")) == F.struct(F.col("_buyer").alias("id")), "inner")
             .drop("_buyer")
             .withColumn("Is_New_Customer", F.col("Transaction_Date") == F.col("Min_Transaction_Date")))
