@@ -6,8 +6,10 @@ import io
 import os
 import tempfile
 import zipfile
+from contextlib import contextmanager
 from xml.sax.saxutils import escape
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillsight.plans import tables
@@ -159,3 +161,32 @@ def test_exports_without_line_breaks_in_fields_can_be_split(spark):
             spark, f"{folder}/customer_data.csv", "customer_data", line_breaks=False).rdd.getNumPartitions()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_sides_are_written_without_a_sort(spark, tmp_path):
+    spark.sql(f"CREATE TABLE flagged_sides (id BIGINT, status STRING) USING parquet PARTITIONED BY (status) LOCATION '{tmp_path}/sides'")
+    try:
+        def plan() -> str:
+            return spark.sql("EXPLAIN INSERT INTO flagged_sides SELECT id, if(id % 2 = 0, 'valid', 'quarantined') FROM range(9)").first()[0]
+
+        assert "Sort" in plan()
+        with ingest.unsorted_writes(spark):
+            assert "Sort" not in plan()
+        assert "Sort" in plan()
+    finally:
+        spark.sql("DROP TABLE flagged_sides")
+
+
+@pytest.mark.parametrize("job", [tables.enrich_sales])
+def test_jobs_write_their_sides_unsorted(spark, small_dir, monkeypatch, job):
+    inside = []
+
+    @contextmanager
+    def watched(session):
+        with unsorted_writes(session):
+            yield inside.append(session.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+
+    unsorted_writes = ingest.unsorted_writes
+    monkeypatch.setattr(ingest, "unsorted_writes", watched)
+    assert job(spark, small_dir).count() > 0
+    assert inside and int(inside[0]) > 2

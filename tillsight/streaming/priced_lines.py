@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillsight.operators.pricing import PRICED_COLUMNS, price_flagged_lines
-from tillsight.sources.ingest import QUARANTINED, SALES_COLUMNS, VALID, flag_sales
+from tillsight.sources.ingest import QUARANTINED, SALES_COLUMNS, VALID, flag_sales, unsorted_writes
 from tillsight.sources.tables import SALES_SCHEMA
 
 SINK_COLUMNS = PRICED_COLUMNS + ["Transaction_Date_text", "reason", "status"]
@@ -35,10 +35,11 @@ def priced_stream(spark: SparkSession, landing: str, tax: DataFrame, coupons: Da
 def start_incremental_pricing(spark: SparkSession, landing: str, table: str, checkpoint: str, tax: DataFrame, coupons: DataFrame,
                               max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start to price every file that has arrived in ``landing``."""
-    return (priced_stream(spark, landing, tax, coupons, max_files_per_trigger)
-            .writeStream.format("parquet").partitionBy("status")
-            .option("path", table).option("checkpointLocation", checkpoint)
-            .outputMode("append").trigger(availableNow=True).start())
+    with unsorted_writes(spark):
+        return (priced_stream(spark, landing, tax, coupons, max_files_per_trigger)
+                .writeStream.format("parquet").partitionBy("status")
+                .option("path", table).option("checkpointLocation", checkpoint)
+                .outputMode("append").trigger(availableNow=True).start())
 
 
 def run_incremental_pricing(spark: SparkSession, landing: str, table: str, checkpoint: str,
