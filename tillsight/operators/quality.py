@@ -14,9 +14,28 @@ from tillsight.functions.dates import month_number_of_abbrev
 from tillsight.sources.ingest import date_problem
 
 
+SLOTS = 1 << 20  # of 64 marks each
+
+
+def possibly_repeated(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` without most of those that occur only once.
+
+    Rows are first counted by a hash of all columns, which is far smaller than
+    the rows.  Hashes that occur again set a mark each, and rows with a mark
+    stay.  There are at most ``SLOTS`` numbers with 64 marks each, however large
+    the table, so every task can hold them all.
+    """
+    digest = F.xxhash64(*df.columns)
+    slot, mark = F.pmod("_digest", F.lit(SLOTS)), F.expr("shiftleft(1L, cast(pmod(shiftright(_digest, 20), 64) AS int))")
+    marks = (df.select(digest.alias("_digest")).groupBy("_digest").agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
+             .groupBy(slot.alias("_slot")).agg(F.bit_or(mark).alias("_marks")))
+    return (df.withColumn("_digest", digest).join(F.broadcast(marks), slot == F.col("_slot"))
+            .where(F.col("_marks").bitwiseAND(mark) != 0).select(*df.columns))
+
+
 def repeated_rows(df: DataFrame) -> DataFrame:
     """Distinct rows that occur more than once, with ``occurrences``; NULLs compare equal."""
-    return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("occurrences"))
+    return (possibly_repeated(df).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("occurrences"))
             .filter(F.col("occurrences") > 1))
 
 
