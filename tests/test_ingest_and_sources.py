@@ -12,7 +12,7 @@ from xml.sax.saxutils import escape
 import pytest
 from pyspark.sql import functions as F
 
-from tillsight.plans import tables
+from tillsight.plans import publishing, tables
 from tillsight.sources import ingest
 from tillsight.sources.csv import read_export_csv
 from tillsight.sources.tables import CUSTOMERS_SCHEMA, SALES_SCHEMA, SPEND_SCHEMA, TAX_SCHEMA
@@ -177,7 +177,7 @@ def test_sides_are_written_without_a_sort(spark, tmp_path):
         spark.sql("DROP TABLE flagged_sides")
 
 
-@pytest.mark.parametrize("job", [tables.enrich_sales])
+@pytest.mark.parametrize("job", [tables.enrich_sales, publishing.publish_report_grids])
 def test_jobs_write_their_sides_unsorted(spark, small_dir, monkeypatch, job):
     inside = []
 
