@@ -92,14 +92,11 @@ def sales_quality_report(raw_sales: DataFrame, customers: DataFrame, tax: DataFr
         F.count_if(F.col("Delivery_Charges").isNull()).alias("null_delivery_charges"),
         F.count_if(F.col("Coupon_Status").isNull()).alias("null_coupon_status"),
         F.count_if(~F.col("_invalid") & F.col("_taxed").isNull()).alias("lines_without_tax"))
-    distinct_rows = raw_sales.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
+    extra = repeated_rows(raw_sales).agg(F.coalesce(F.sum(F.col("occurrences") - 1), F.lit(0)).alias("extra_repeated_rows"))
     unknown = (raw_sales.select("CustomerID").filter(F.col("CustomerID").isNotNull()).distinct()
                .join(customers.select("CustomerID"), "CustomerID", "left_anti")
                .agg(F.count(F.lit(1)).alias("unknown_customers")))
-    report = _one_row([main, distinct_rows, unknown],
-                      main.columns + ["distinct_rows", "unknown_customers"])
+    report = _one_row([main, extra, unknown], main.columns + ["extra_repeated_rows", "unknown_customers"])
     return report.select(
-        "total_rows", "invalid_date_rows",
-        (F.col("total_rows") - F.col("distinct_rows")).alias("extra_repeated_rows"),
-        "null_avg_price", "null_delivery_charges", "null_coupon_status", "unknown_customers",
+        "total_rows", "invalid_date_rows", "extra_repeated_rows", "null_avg_price", "null_delivery_charges", "null_coupon_status", "unknown_customers",
         "lines_without_tax")
