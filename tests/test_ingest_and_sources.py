@@ -177,7 +177,7 @@ def test_sides_are_written_without_a_sort(spark, tmp_path):
         spark.sql("DROP TABLE flagged_sides")
 
 
-@pytest.mark.parametrize("job", [tables.enrich_sales, publishing.publish_report_grids])
+@pytest.mark.parametrize("job", [tables.enrich_sales, tables.ingest_online_sales, publishing.publish_report_grids])
 def test_jobs_write_their_sides_unsorted(spark, small_dir, monkeypatch, job):
     inside = []
 
