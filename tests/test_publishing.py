@@ -8,6 +8,7 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
+from tests.test_plans import plan_text
 from tillsight.operators import forecast as forecast_ops
 from tillsight.operators import grids
 from tillsight.plans import forecast, publishing, trends
@@ -100,3 +101,14 @@ def test_roc_area_counts_ties_half(spark):
     pairs = [(a > b) + (a == b) / 2 for a, x in rows for b, y in rows if x and y is False]
     assert forecast_ops.roc_area(df, "score", "bought").first().area == pytest.approx(sum(pairs) / len(pairs))
     assert forecast_ops.roc_area(df.where("bought"), "score", "bought").first().area is None
+
+
+def test_customer_states_keep_one_group_per_customer(spark):
+    # Made-up orders; order 2 has lines on two days.
+    sales = spark.createDataFrame([(1, 1, date(2020, 1, 1)), (1, 2, date(2020, 3, 1)), (1, 2, date(2020, 5, 1)), (2, 3, date(2020, 4, 1))],
+                                  "CustomerID long, Transaction_ID long, Transaction_Date date")
+    states = forecast_ops.customer_states(sales, [date(2020, 4, 15), date(2020, 2, 1)])
+    tree = plan_text(states).split("\n\n")[0]
+    assert tree.index("Generate (") < tree.index("HashAggregate (") and tree.count("Generate (") == 1
+    assert sorted((r.as_of, r.CustomerID, r.order_count, r.bought) for r in states.collect()) == [
+        (date(2020, 2, 1), 1, 1, True), (date(2020, 4, 15), 1, 2, True), (date(2020, 4, 15), 2, 1, False)]

@@ -26,13 +26,19 @@ def customer_states(sales: DataFrame, days: list[date], horizon: int = HORIZON_D
     spans come as logarithms, which evens out wholesale buyers.
     """
     orders = sales.groupBy("CustomerID", "Transaction_ID").agg(F.min("Transaction_Date").alias("day"), F.max("Transaction_Date").alias("last_day"))
+
+    def state(day: date) -> list[F.Column]:
+        until = F.lit(day)
+        known, bought = F.col("day") <= until, (F.col("last_day") > until) & (F.col("day") <= F.date_add(until, horizon))
+        return [F.count_if(known).alias(f"n_{day}"), F.count_if(known & (F.col("day") > F.date_sub(until, horizon))).alias(f"recent_{day}"),
+                F.max(F.when(known, F.col("day"))).alias(f"last_{day}"), F.max(bought).alias(f"bought_{day}")]
+
+    # One row per customer holds all days, so tasks keep fewer groups in memory than with a row for each day.
+    wide = orders.groupBy("CustomerID").agg(F.min("day").alias("first"), *[column for day in days for column in state(day)])
+    states = F.array(*[F.struct(F.lit(day).alias("as_of"), *[F.col(f"{name}_{day}").alias(name) for name in ("n", "recent", "last", "bought")])
+                       for day in days])
+    per_customer = wide.select("CustomerID", "first", F.inline(states)).where("n > 0")
     until = F.col("as_of")
-    known, bought = F.col("day") <= until, (F.col("last_day") > until) & (F.col("day") <= F.date_add(until, horizon))
-    per_customer = (orders.withColumn("as_of", F.explode(F.array(*[F.lit(d) for d in days])))
-                    .groupBy("as_of", "CustomerID").agg(
-                        F.count_if(known).alias("n"), F.count_if(known & (F.col("day") > F.date_sub(until, horizon))).alias("recent"),
-                        F.max(F.when(known, F.col("day"))).alias("last"), F.min("day").alias("first"), F.max(bought).alias("bought"))
-                    .where("n > 0"))
     tenure = F.datediff(until, "first")
     return per_customer.select(
         "as_of", "CustomerID", F.col("n").alias("order_count"), "bought", F.log1p("n").alias("orders"), F.log1p("recent").alias("recent_orders"),
