@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import io
 import os
 import tempfile
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillsight.plans import publishing, tables
 from tillsight.sources import ingest
-from tillsight.sources.csv import read_export_csv
+from tillsight.sources.csv import has_line_breaks, read_export_csv
 from tillsight.sources.tables import CUSTOMERS_SCHEMA, SALES_SCHEMA, SPEND_SCHEMA, TAX_SCHEMA
 from tillsight.sources.workbooks import numbered_rows, read_workbooks, split_workbooks
 
@@ -163,6 +164,31 @@ def test_exports_without_line_breaks_in_fields_can_be_split(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
 
 
+def test_reader_splits_files_unless_a_field_holds_a_line_break(spark, tmp_path):
+    # Made-up registers: doubled quotes and commas in one, line breaks in the other.
+    texts = {"plain": ("concat('a, \"b\" ', id)", "\n"), "windows": ("concat('a, ', id)", "\r\n"), "broken": ("concat('two\\nlines ', id)", "\n")}
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        for name, (text, end) in texts.items():
+            rows = spark.range(20_000).selectExpr("id", "'F'", text, "id").collect()
+            with open(tmp_path / f"{name}.csv", "w", newline="") as out:
+                csv.writer(out, lineterminator=end).writerows([CUSTOMERS_SCHEMA.names, *rows])
+            back = read_export_csv(spark, f"{tmp_path}/{name}.csv", "customer_data")
+            assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows))
+            assert (back.rdd.getNumPartitions() == 1) == (name == "broken")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+@pytest.mark.parametrize("line, broken", [
+    ('1,"a ""b"", c"', False), ('"",""', False), ('"""a""","""", ', False), ('1,"a', True), ('1,"a""', True), ('b",2', True), ('5" pipe,"a', True),
+    ("  ", True), ("", False), ("a\rb,1", True)])
+def test_lines_that_are_not_whole_are_found(spark, tmp_path, line, broken):
+    (tmp_path / "made-up.csv").write_bytes(f"id,text\n{line}\n".encode())
+    assert has_line_breaks(spark, f"{tmp_path}/made-up.csv") == broken
+
+
 def test_sides_are_written_without_a_sort(spark, tmp_path):
     spark.sql(f"CREATE TABLE flagged_sides (id BIGINT, status STRING) USING parquet PARTITIONED BY (status) LOCATION '{tmp_path}/sides'")
     try:
