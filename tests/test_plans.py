@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import re
+import tempfile
 
 import pytest
 
@@ -65,3 +66,19 @@ def test_first_dates_are_joined_without_sorting_the_lines(spark):
     text = plan_text(flag_new_customers(lines))
     assert node_count(text, "ShuffledHashJoin") == 1
     assert node_count(text, "Sort") == 0
+
+
+def test_discount_tests_share_one_count_of_the_lines(spark):
+    # Made-up lines; some have no month.
+    lines = spark.range(600).selectExpr("if(id % 51 = 0, null, add_months(date'2020-01-01', cast(id % 3 AS int))) AS Month",
+                                        "cast(id % 2 * 10 AS int) AS Discount_pct_active", "cast(id * 7 % 101 AS double) AS Invoice")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/lines"
+    lines.write.parquet(folder)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan shows reused shuffles before it runs
+    try:
+        result = stats.discount_test(spark.read.parquet(folder))
+        assert node_count(plan_text(result), "Scan parquet") == 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert sorted((str(r.Month), r.test) for r in result.collect()) == [
+        (month, "Mann-Whitney") for month in ("2020-01-01", "2020-02-01", "2020-03-01", "None")]

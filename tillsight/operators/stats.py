monthly_discount_test: count the lines once for all three tests

Symptom: monthly_discount_test, also part of nightly_reports, read and shuffled the sales lines twice.
Evidence: The join with the level means in the ANOVA dropped missing months; Spark pushed that filter into one copy of the counted table, so its shuffle could not be reused.
Fix: Join the means so that missing months match too. All three tests now start from one shuffle, with the same results.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3067 -> 3948 s, shuffle 4.65 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 10.00 -> 6.80 GB, longest task 67 -> 108 s, peak JVM execution memory of a task 537 -> 369 MB; at 6 GB of input CPU 15763 -> 12403 s, shuffle 26.22 -> 21.32 GB, spill 0.00 -> 0.00 GB, read 59.49 -> 40.48 GB, longest task 93 -> 95 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 4017 -> 3219 s, shuffle 4.46 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 10.03 -> 6.68 GB, longest task 87 -> 76 s, peak JVM execution memory of a task 537 -> 344 MB.

@@ -19,7 +19,7 @@ from pyspark.sql.types import DoubleType
 
 from tillsight.functions.distributions import (chi2_2df_p, f_upper_p, normal_sf,
                                                t_two_sided_p, with_normal_quantile, with_t_critical)
-from tillsight.operators.ranks import covers, spread_sums, squared_spread, value_ranks
+from tillsight.operators.ranks import _joined, covers, spread_sums, squared_spread, value_ranks
 
 # ---------------------------------------------------------------- ANOVA
 
@@ -45,7 +45,7 @@ def anova_oneway(df: DataFrame, value: str, factor: str, by: list[str] | tuple =
     else:
         w = F.col(weight).cast("double")
         means = kept.groupBy(*by, factor).agg((F.sum(w * x) / F.sum(w)).alias("_m"))
-        levels = (kept.join(means, [*by, factor], "inner")
+        levels = (_joined(kept, means, [*by, factor])
                   .groupBy(*by, factor)
                   .agg(F.sum(w).cast("bigint").alias("_n"), F.first("_m").alias("_m"),
                        # Rounding in the mean must not give a constant level a variance.
