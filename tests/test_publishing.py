@@ -7,10 +7,13 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tests.helpers import same_rows
 from tests.test_plans import plan_text
+from tillsight.operators import cohorts, customers, discounts, grids, rollups
 from tillsight.operators import forecast as forecast_ops
-from tillsight.operators import grids
+from tillsight.operators import trends as trend_ops
 from tillsight.plans import forecast, publishing, trends
 from tillsight.sources.tables import SALES_SCHEMA
 
@@ -56,6 +59,43 @@ def test_nightly_reports_switch_over_together(spark, small_dir, monkeypatch):
     assert publishing.current_run(spark, publishing.NIGHTLY_REPORTS) == before
 
 
+def test_nightly_reports_read_the_priced_lines_six_times(spark, small_dir, monkeypatch):
+    enrich, read = publishing.enrich_sales, spark.sparkContext.accumulator(0)
+    sizes = []
+
+    def counted(order):
+        read.add(1)
+        return True
+
+    def watched(*args):
+        lines = enrich(*args)
+        sizes.append(lines.count())
+        return lines.filter(F.udf(counted, "boolean")("Transaction_ID"))
+
+    monkeypatch.setattr(publishing, "enrich_sales", watched)
+    assert publishing.nightly_reports(spark, small_dir).count() == 14
+    assert read.value == 6 * sizes[0]
+
+
+def test_rolled_up_lines_give_the_same_reports(spark):
+    # Made-up lines: repeated rows, a customer of one line, lines without a customer, status, category or value.
+    rows = [(c, t, date(2020, m, d), date(2020, m, 1), p, g, s, q, v) for c, t, m, d, p, g, s, q, v in [
+        (1, 1, 1, 5, "pen", "Office", "Used", 2, 4.0), (1, 1, 1, 5, "pen", "Office", "Used", 2, 4.0), (1, 2, 1, 9, "cap", None, "Clicked", 1, 3.0),
+        (1, 3, 2, 1, "cap", "Wear", "Not Used", 1, None), (2, 4, 2, 3, "pen", "Office", None, 5, 9.5), (None, 5, 2, 3, "mug", "Wear", "Used", 3, 1.5),
+        (3, 6, 1, 31, None, "Wear", "Not Used", 1, 2.0), (3, 7, 2, 29, "mug", "Wear", "Not Used", 0, 0.5)]]
+    lines = spark.createDataFrame(rows, "CustomerID long, Transaction_ID long, Transaction_Date date, Month date, Product_Description string, "
+                                        "Product_Category string, Coupon_Status string, Quantity long, Invoice double")
+    buyers, products = rollups.customer_months(lines), rollups.product_months(lines)
+    counts = [(customers.monthly_kpis, buyers), (customers.one_time_customers, buyers),
+              (customers.monthly_retention, buyers), (discounts.coupon_order_comparison, products), (trend_ops.top_products_by_appearance, products)]
+    sums = [(cohorts.cohort_retention, buyers), (discounts.invoice_by_coupon_status, products), (trend_ops.revenue_by_category, products), (trend_ops.top_products_by_quantity, products)]
+    for report, rolled in [(r, {"weight": "lines", "lines": x}) for r, x in counts] + [(r, {"lines": x}) for r, x in sums]:
+        ok, why = same_rows([tuple(r) for r in report(**rolled).collect()], [tuple(r) for r in report(lines).collect()])
+        assert ok, f"{report.__name__}: {why}"
+    assert [tuple(r) for r in customers.one_time_customers(lines).orderBy("CustomerID").collect()] == [
+        (None, 5, date(2020, 2, 3), 1.5), (2, 4, date(2020, 2, 3), 9.5)]
+
+
 def sales(spark, rows):
     """Sales lines of (customer, order, day), all else alike."""
     days = [(c, t, f"{d.month}/{d.day}/{d.year}", "S", "D", "Books", 1, 1.0, 0.0, "Used") for c, t, d in rows]

nightly_reports: roll the lines up once for the reports that share them

Symptom: nightly_reports read the priced lines 17 times to write 14 reports and their total.
Evidence: Reports that only need sums per customer and month, per product and month or per day each started again from the lines, some of them twice.
Fix: Make these three small tables once, keep them on disk while the reports are written, and take the total from the written monthly report. Customers with one line are found without sorting.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3067 -> 3948 s, shuffle 4.65 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 10.00 -> 6.80 GB, longest task 67 -> 108 s, peak JVM execution memory of a task 537 -> 369 MB; at 6 GB of input CPU 15763 -> 12403 s, shuffle 26.22 -> 21.32 GB, spill 0.00 -> 0.00 GB, read 59.49 -> 40.48 GB, longest task 93 -> 95 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 4017 -> 3219 s, shuffle 4.46 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 10.03 -> 6.68 GB, longest task 87 -> 76 s, peak JVM execution memory of a task 537 -> 344 MB.

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.dates import month_start
 from tillsight.operators.ranks import exact_quantiles
+from tillsight.operators.rollups import line_count
 
 
 def first_purchase_dates(lines: DataFrame) -> DataFrame:
@@ -85,18 +86,20 @@ def first_purchase_lines(lines: DataFrame) -> DataFrame:
                         "d.first_transaction_id", "d.first_day_lines", "d.first_day_invoice")
 
 
-def one_time_customers(lines: DataFrame) -> DataFrame:
-    """Customers with exactly one priced line, with that line's order, date and value."""
+def one_time_customers(lines: DataFrame, weight: str | None = None) -> DataFrame:
+    """Customers with exactly one priced line, with that line's order, date and value.
+
+    The minimum of a single line is the line itself, so each column has its own
+    and a report reads only those that it needs.
+    """
     per_customer = lines.groupBy("CustomerID").agg(
-        F.count(F.lit(1)).alias("_lines"),
-        F.min(F.struct("Transaction_ID", "Transaction_Date", "Invoice")).alias("_line"))
-    return (per_customer.filter(F.col("_lines") == 1)
-            .select("CustomerID", "_line.Transaction_ID", "_line.Transaction_Date", "_line.Invoice"))
+        line_count(weight).alias("_lines"), *[F.min(c).alias(c) for c in ("Transaction_ID", "Transaction_Date", "Invoice")])
+    return per_customer.filter(F.col("_lines") == 1).drop("_lines")
 
 
-def monthly_one_time_customers(lines: DataFrame) -> DataFrame:
+def monthly_one_time_customers(lines: DataFrame, weight: str | None = None) -> DataFrame:
     """One-time customers counted in the month of their only line."""
-    return (one_time_customers(lines)
+    return (one_time_customers(lines, weight)
             .groupBy(month_start("Transaction_Date").alias("Month"))
             .agg(F.count(F.lit(1)).alias("one_time_customers")))
 
@@ -115,7 +118,7 @@ def guarded_percent(num: F.Column, den: F.Column, guard: F.Column) -> F.Column:
     return F.when(guard != 0, F.try_divide(num, den) * 100).otherwise(F.lit(0.0))
 
 
-def monthly_retention(lines: DataFrame) -> DataFrame:
+def monthly_retention(lines: DataFrame, weight: str | None = None) -> DataFrame:
     """Month-on-month retention rate ``CRR`` and customer growth, as the shop defines them.
 
     ``CRR = (prev - one_time_prev) / curr * 100`` and growth is
@@ -125,7 +128,7 @@ def monthly_retention(lines: DataFrame) -> DataFrame:
     set-based measure.
     """
     active = monthly_active_customers(lines).withColumnRenamed("active_customers", "customers_curr_month")
-    once = monthly_one_time_customers(lines)
+    once = monthly_one_time_customers(lines, weight)
     months = (active.join(once, "Month", "left")
               .withColumn("one_time", F.coalesce(F.col("one_time_customers"), F.lit(0)).cast("bigint")))
     return retention_rates(months)
@@ -180,11 +183,11 @@ def with_closing_row(retention: DataFrame, lines: DataFrame, closing_month: str
     return retention.unionByName(closing.filter(F.col("customers_prev_month").isNotNull()))
 
 
-def monthly_kpis(lines: DataFrame, customers_name: str = "total_cust") -> DataFrame:
+def monthly_kpis(lines: DataFrame, customers_name: str = "total_cust", weight: str | None = None) -> DataFrame:
     """Per month: distinct customers, lines, revenue, lines and revenue per customer."""
     monthly = lines.groupBy("Month").agg(
         F.count_distinct("CustomerID").alias(customers_name),
-        F.count(F.lit(1)).alias("total_trans"),
+        line_count(weight).alias("total_trans"),
         F.sum("Invoice").alias("total_invoice"))
     return (monthly
             .withColumn("avg_trans_per_client", F.col("total_trans") / F.col(customers_name))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillsight.operators.customers import customer_day_rollup
 from tillsight.operators.grids import filled_pairs
 from tillsight.operators.pricing import invoice_expr
+from tillsight.operators.rollups import line_count
 
 
 def invoice_by_coupon_status(lines: DataFrame) -> DataFrame:
@@ -25,12 +26,12 @@ def mean_invoice_by_coupon_status(lines: DataFrame) -> DataFrame:
             .agg(F.avg("Invoice").alias("mean_invoice"), F.count(F.lit(1)).alias("lines")))
 
 
-def coupon_order_comparison(lines: DataFrame) -> DataFrame:
+def coupon_order_comparison(lines: DataFrame, weight: str | None = None) -> DataFrame:
     """Monthly lines without (``Not Used``) and with (``Used``) a coupon; other statuses count in neither."""
     status = F.col("Coupon_Status")
     return lines.groupBy("Month").agg(
-        F.count_if(status == "Not Used").alias("Order_Without_Coupon"),
-        F.count_if(status == "Used").alias("Order_With_Coupon"))
+        line_count(weight, status == "Not Used").alias("Order_Without_Coupon"),
+        line_count(weight, status == "Used").alias("Order_With_Coupon"))
 
 
 def discount_label(lines: DataFrame) -> DataFrame:

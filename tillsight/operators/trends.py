@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.dates import season, weekday_name, weekday_number
 from tillsight.operators.grids import filled_pairs
+from tillsight.operators.rollups import line_count
 
 
 def invoice_trend(lines: DataFrame) -> DataFrame:
@@ -72,10 +73,10 @@ def category_season_revenue(lines: DataFrame) -> DataFrame:
                  F.sum("Invoice").alias("revenue")))
 
 
-def season_product_appearances(lines: DataFrame) -> DataFrame:
+def season_product_appearances(lines: DataFrame, weight: str | None = None) -> DataFrame:
     """Lines per season and product description (exact text), years pooled."""
     return (with_season(lines).groupBy("Season", "Product_Description")
-            .agg(F.count(F.lit(1)).alias("appearances")))
+            .agg(line_count(weight).alias("appearances")))
 
 
 def season_product_quantity(lines: DataFrame) -> DataFrame:
@@ -97,8 +98,8 @@ def top_k_per_group(df: DataFrame, by: str, metric: str, tie_break: str, k: int)
             .withColumn("Rank", F.col("Rank").cast("int")))
 
 
-def top_products_by_appearance(lines: DataFrame, k: int = 5) -> DataFrame:
-    ranked = top_k_per_group(season_product_appearances(lines), "Season", "appearances",
+def top_products_by_appearance(lines: DataFrame, k: int = 5, weight: str | None = None) -> DataFrame:
+    ranked = top_k_per_group(season_product_appearances(lines, weight), "Season", "appearances",
                              "Product_Description", k)
     return ranked.select("Season", "Rank", "Product_Description", "appearances")
 

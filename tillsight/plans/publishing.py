@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.formatting import dollar_text
-from tillsight.operators import cohorts, customers, discounts, grids, marketing, stats, trends
+from tillsight.operators import cohorts, customers, discounts, grids, marketing, rollups, stats, trends
 from tillsight.plans import inputs
 from tillsight.plans.stats import discount_test
 from tillsight.plans.tables import enrich_sales
@@ -72,36 +73,46 @@ def nightly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     without revenue and where the lines have none.
     """
     lines = enrich_sales(spark, data_dir)
-    roi = marketing.daily_roi(lines, inputs.spend(spark, data_dir))
-    reports = {
-        "monthly_kpis": customers.monthly_kpis(lines),
-        "monthly_new_customer_kpis": customers.monthly_new_customer_kpis(lines),
-        "invoice_by_coupon_status": discounts.invoice_by_coupon_status(lines),
-        "weekday_sales": trends.weekday_sales(lines),
-        "revenue_by_category": trends.revenue_by_category(lines),
-        "revenue_by_location": trends.revenue_by_location(lines, inputs.customers(spark, data_dir)),
-        "monthly_retention": customers.monthly_retention(lines),
-        "cohort_retention": cohorts.cohort_retention(lines),
-        "coupon_order_comparison": discounts.coupon_order_comparison(lines),
-        "monthly_discount_test": discount_test(lines),
-        "top_products_by_appearance": trends.top_products_by_appearance(lines),
-        "top_products_by_quantity": trends.top_products_by_quantity(lines),
-        "monthly_roi": marketing.monthly_roi(roi),
-        "spend_revenue_regression": stats.ols_coefficients(roi, "Total_Invoice", "Marketing_Spend_Total"),
-    }
-    folder = new_run_folder(spark, NIGHTLY_REPORTS)
-    for name, report in reports.items():
-        report.write.parquet(f"{folder}/{name}")
+    # Several reports read each of these, so they are made once and stay on the executors' disks until all reports are written.
+    shared = [table.persist(StorageLevel.DISK_ONLY) for table in (
+        rollups.customer_months(lines), rollups.product_months(lines), marketing.daily_roi(lines, inputs.spend(spark, data_dir)))]
+    buyers, products, roi = shared
+    try:
+        reports = {
+            "monthly_kpis": customers.monthly_kpis(buyers, weight="lines"),
+            "monthly_new_customer_kpis": customers.monthly_new_customer_kpis(lines),
+            "invoice_by_coupon_status": discounts.invoice_by_coupon_status(products),
+            "weekday_sales": trends.weekday_sales(lines),
+            "revenue_by_category": trends.revenue_by_category(products),
+            "revenue_by_location": trends.revenue_by_location(buyers, inputs.customers(spark, data_dir)),
+            "monthly_retention": customers.monthly_retention(buyers, weight="lines"),
+            "cohort_retention": cohorts.cohort_retention(buyers),
+            "coupon_order_comparison": discounts.coupon_order_comparison(products, weight="lines"),
+            "monthly_discount_test": discount_test(lines),
+            "top_products_by_appearance": trends.top_products_by_appearance(products, weight="lines"),
+            "top_products_by_quantity": trends.top_products_by_quantity(products),
+            "monthly_roi": marketing.monthly_roi(roi),
+            "spend_revenue_regression": stats.ols_coefficients(roi, "Total_Invoice", "Marketing_Spend_Total"),
+        }
+        folder = new_run_folder(spark, NIGHTLY_REPORTS)
+        for name, report in reports.items():
+            report.write.parquet(f"{folder}/{name}")
+    finally:
+        for table in shared:
+            table.unpersist()
     record_complete(spark, NIGHTLY_REPORTS, folder)
 
+    def written(name: str) -> DataFrame:
+        return spark.read.schema(reports[name].schema).parquet(f"{folder}/{name}")
+
     def coverage(name: str) -> DataFrame:
         column = REVENUE_COLUMNS.get(name)
         revenue = F.coalesce(F.sum(column).cast("double"), F.lit(0.0)) if column else F.lit(None).cast("double")
-        written = spark.read.schema(reports[name].schema).parquet(f"{folder}/{name}")
-        return written.agg(F.count(F.lit(1)).alias("row_count"), revenue.alias("revenue")).select(F.lit(name).alias("report"), "*")
+        return written(name).agg(F.count(F.lit(1)).alias("row_count"), revenue.alias("revenue")).select(F.lit(name).alias("report"), "*")
 
     covered = reduce(DataFrame.unionByName, map(coverage, reports))
-    return covered.withColumn("share_pct", F.try_divide(F.col("revenue"), lines.agg(F.sum("Invoice")).scalar()) * 100)
+    total = written("monthly_kpis").agg(F.sum("total_invoice")).scalar()  # every line has a month
+    return covered.withColumn("share_pct", F.try_divide(F.col("revenue"), total) * 100)
 
 
 def current_report(spark: SparkSession, name: str) -> DataFrame:
