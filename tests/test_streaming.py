@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import tempfile
+from datetime import date
 
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from tests.helpers import same_rows
+from tests.test_plans import node_count, plan_text
 from tillsight.operators import customers
 from tillsight.operators.marketing import daily_revenue
 from tillsight.operators.pricing import price_lines
@@ -76,6 +78,18 @@ def test_streamed_customer_counts_match_batch_in_any_order(spark, small_dir):
         assert {r.Month: [*r[1:]] for r in got} == expected and len(got) == len(expected)
 
 
+def test_monthly_counts_read_the_customer_months_once(spark):
+    # Made-up months; one row has no customer.
+    jan, feb, mar = (date(2020, m, 1) for m in (1, 2, 3))
+    rows = [(1, jan, 1), (1, mar, 1), (2, jan, 1), (3, mar, 2), (None, feb, 1), (4, feb, 1)]
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/months"
+    spark.createDataFrame(rows, customer_counts.CUSTOMER_MONTHS).write.parquet(folder)
+    counts = customer_counts.monthly_counts(spark.read.parquet(folder))
+    assert node_count(plan_text(counts), "Scan parquet") == 1
+    assert sorted(tuple(r) for r in counts.collect()) == [(jan, 2, 2, 1), (feb, 2, 2, 2), (mar, 2, 1, 0)]
+    assert customer_counts.monthly_counts(spark.createDataFrame([], customer_counts.CUSTOMER_MONTHS)).count() == 0
+
+
 def test_folding_keeps_values_and_bounds_what_is_read(spark):
     table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
     schema, keys = StructType().add("k", LongType()).add("v", LongType()), ["k"]

@@ -9,7 +9,7 @@ ends their being a one-time customer, and corrects months already reported.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StructType
@@ -33,14 +33,16 @@ def start_customer_counts(spark: SparkSession, landing: str, table: str, checkpo
 
 
 def monthly_counts(customer_months: DataFrame) -> DataFrame:
-    """``active_customers``, ``new_customers`` and ``one_time_customers`` of every month with lines."""
-    customers = customer_months.groupBy("CustomerID").agg(F.min("Month").alias("Month"), F.sum("lines").alias("all_lines"))
-    firsts = customers.groupBy("Month").agg(F.count(F.lit(1)).alias("new_customers"), F.count_if(F.col("all_lines") == 1).alias("one_time_customers"))
-    active = customer_months.groupBy("Month").agg(F.count(F.lit(1)).alias("active_customers"))
-    none = F.lit(0).cast("bigint")
-    return active.join(firsts, "Month", "left").select(
-        "Month", "active_customers", F.coalesce("new_customers", none).alias("new_customers"),
-        F.coalesce("one_time_customers", none).alias("one_time_customers"))
+    """``active_customers``, ``new_customers`` and ``one_time_customers`` of every month with lines.
+
+    A customer has one row a month, so the window over each stays small.
+    """
+    customer = Window.partitionBy("CustomerID")
+    is_first = F.col("Month") == F.col("first_month")
+    return (customer_months
+            .withColumn("first_month", F.min("Month").over(customer)).withColumn("all_lines", F.sum("lines").over(customer))
+            .groupBy("Month").agg(F.count(F.lit(1)).alias("active_customers"), F.count_if(is_first).alias("new_customers"),
+                                  F.count_if(is_first & (F.col("all_lines") == 1)).alias("one_time_customers")))
 
 
 def run_customer_counts(spark: SparkSession, landing: str, table: str, checkpoint: str, tax: DataFrame, coupons: DataFrame,
